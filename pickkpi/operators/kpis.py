@@ -5,7 +5,10 @@ pick lines, so one hash aggregate with partial (map-side) and final phases
 computes all of them for any number of days. Distinct counts run through
 Spark's distinct-aggregate rewrite, which also pre-aggregates per map task,
 so a hot container or stop never gathers in one task. ``approx=True`` swaps
-the distinct counts for HyperLogLog sketches for fast scans of long spans.
+the distinct counts for mergeable HLL sketches (Apache DataSketches, built
+into Spark) for fast scans of long spans: a sketch holds at most a few
+kilobytes per group whatever the group's size, and is exact while a group's
+distinct values are few.
 
 Shares divide by the lines whose flag or category is known, not by all lines;
 a mean or share over nothing is NULL.
@@ -24,14 +27,20 @@ from pickkpi import schemas
 from pickkpi.config import DEFAULT_CONFIG, ReportConfig
 from pickkpi.functions.measures import round_half_even, safe_ratio
 
-# Relative standard deviation of the approximate distinct counts (about 1%).
-APPROX_RSD = 0.01
+# Size of the distinct-count sketches: 2**15 buckets give a relative standard
+# error of about 0.6%, so estimates stay well inside 3% of the exact count.
+SKETCH_LG_K = 15
 
 ReportDates = Iterable[dt.date] | DataFrame | None
 
 
 def _distinct(c: Column, approx: bool) -> Column:
-    return F.approx_count_distinct(c, APPROX_RSD) if approx else F.count_distinct(c)
+    if approx:
+        # The sketch skips empty text, but '' is a container or order of its
+        # own; a one-character prefix keeps values distinct and non-empty.
+        tagged = F.concat(F.lit("#"), c.cast("string"))
+        return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(tagged, SKETCH_LG_K))).cast("long")
+    return F.count_distinct(c)
 
 
 def _count_if(cond: Column) -> Column:
