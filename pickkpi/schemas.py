@@ -163,3 +163,21 @@ ENRICHED_EXTRA_COLUMNS = (
     "shelf_metres",
     "route_category",
 )
+
+DAILY_SUMMARY = T.StructType([
+    T.StructField("pick_date", T.DateType()),
+    T.StructField("area", S),
+    T.StructField("ordinal", I),
+    T.StructField("metric", S),
+    T.StructField("value", D),
+])
+
+TOTALS_BY_HOUR = T.StructType([
+    T.StructField("pick_date", T.DateType()),
+    T.StructField("pick_hour", I),
+    T.StructField("line_count", L),
+    T.StructField("total_quantity", D),
+    T.StructField("total_volume_l", D),
+    T.StructField("container_count", L),
+    T.StructField("order_count", L),
+])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickkpi import schemas
+from pickkpi.session import checkpoint_root
 
 YEAR_COLUMN = "pick_year"
 FORMATS = ("parquet", "csv")
@@ -102,6 +103,7 @@ class HistoryStore:
         a plan that reads this store is not broken by its own overwrite and
         a lost executor does not force a re-read of overwritten files.
         """
+        checkpoint_root(self.spark)
         frozen = rows.checkpoint(eager=True)
         write_history_years(frozen, self.path, self.fmt)
 
