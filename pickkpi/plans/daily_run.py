@@ -84,7 +84,10 @@ def stage_detail(lines: DataFrame, path: str) -> DataFrame:
     once, a lost executor re-reads files instead of recomputing the log
     join, and a per-day read touches only that day's partition.
     """
-    lines.write.mode("overwrite").partitionBy("pick_date").parquet(path)
+    # Range partitioning keeps each task to a few neighbouring days (few
+    # files per day) while the tie-break columns still split a busy day.
+    clustered = lines.repartitionByRange("pick_date", "stop_id", "container_id", "order_id")
+    clustered.write.mode("overwrite").partitionBy("pick_date").parquet(path)
     return lines.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)
 
 
@@ -117,7 +120,7 @@ def build_days(snap: Snapshot, days: DataFrame, store_rows: DataFrame, staging:
 def write_bundles(tables: DayTables, reports_root: str, report_days: list[dt.date], fmt: str = "parquet") -> None:
     bundle.write_days(
         {"detail": tables.detail, "summary": tables.summary, "hourly": tables.hourly, "comparison": tables.comparison},
-        reports_root, report_days, fmt,
+        reports_root, report_days, fmt, small=("summary", "hourly", "comparison"),
     )
 
 
@@ -242,7 +245,7 @@ def report_bundle_write(spark: SparkSession, tables_dir: str, root: str | None =
     hourly = kpis.hourly_matrix(detail, days, snap.config).checkpoint(eager=True)
     compared = comparison.period_comparison(summary, snap.kpi_history, snap.config).checkpoint(eager=True)
     bundle.write_days({"detail": detail, "summary": summary, "hourly": hourly, "comparison": compared},
-                      folders.reports, report_days_list, fmt)
+                      folders.reports, report_days_list, fmt, small=("summary", "hourly", "comparison"))
     return bundle.count_back(spark, folders.reports, BUNDLE_TABLES, days, fmt)
 
 
