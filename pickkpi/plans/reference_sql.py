@@ -448,21 +448,42 @@ WHERE {_differs("b.before", "a.after")}""")
 
 # Runs over history ---------------------------------------------------------------
 
-_RUN_HISTORY = (WITH_ENRICHED + "," + RUN_DAYS + "," + _hourly("enriched", "run_days", "run_hourly") + "," + DEDUP + """
+def _given_or_hourly(given: str | None, dates: str, name: str) -> str:
+    """The hourly matrix of ``dates``, or the rows of table ``given`` when one is named."""
+    if given:
+        return f"\n{name} AS (SELECT * FROM {given})"
+    return _hourly("enriched", dates, name)
+
+
+def run_history_sql(given_hourly: str | None = None) -> str:
+    """CTEs up to ``run_history``: stored history upserted with every business date's hourly rows."""
+    return (WITH_ENRICHED + "," + RUN_DAYS + "," + _given_or_hourly(given_hourly, "run_days", "run_hourly") + ","
+            + DEDUP + """
 , run_new AS (
   SELECT h.*, d.last_run_at AS written_at FROM run_hourly h JOIN run_days d ON d.report_date = h.pick_date
 ),""" + _upserted("run_new", "run_history"))
 
-DAILY_REPORT_HISTORY_SQL = _RUN_HISTORY + f"\nSELECT {HISTORY_COLUMNS} FROM run_history"
 
-RUN_COMPARISONS_SQL = (_RUN_HISTORY + "," + _daily("enriched", "run_days", "run_daily") + ","
-                       + _comparison("run_daily", "run_history", "cmp") + f"\nSELECT {COMPARISON_COLUMNS} FROM cmp")
+def run_comparisons_sql(given_hourly: str | None = None) -> str:
+    """Comparisons of every business date; ``given_hourly`` replaces the recomputed hourly rows."""
+    return (run_history_sql(given_hourly) + "," + _daily("enriched", "run_days", "run_daily") + ","
+            + _comparison("run_daily", "run_history", "cmp") + f"\nSELECT {COMPARISON_COLUMNS} FROM cmp")
 
-HISTORY_BACKFILL_SQL = (WITH_ENRICHED + "," + LINE_DATES + "," + _hourly("enriched", "line_dates", "fill_hourly") + ","
-                        + DEDUP + """
+
+def backfill_sql(given_hourly: str | None = None) -> str:
+    """Comparisons of every pick day against history upserted with all backfilled days."""
+    return (WITH_ENRICHED + "," + LINE_DATES + "," + _given_or_hourly(given_hourly, "line_dates", "fill_hourly") + ","
+            + DEDUP + """
 , fill_new AS (SELECT *, CAST(NULL AS TIMESTAMPTZ) AS written_at FROM fill_hourly),""" + _upserted("fill_new", "fill_history")
-                        + "," + _daily("enriched", "line_dates", "fill_daily") + ","
-                        + _comparison("fill_daily", "fill_history", "cmp") + f"\nSELECT {COMPARISON_COLUMNS} FROM cmp")
+            + "," + _daily("enriched", "line_dates", "fill_daily") + ","
+            + _comparison("fill_daily", "fill_history", "cmp") + f"\nSELECT {COMPARISON_COLUMNS} FROM cmp")
+
+
+DAILY_REPORT_HISTORY_SQL = run_history_sql() + f"\nSELECT {HISTORY_COLUMNS} FROM run_history"
+
+RUN_COMPARISONS_SQL = run_comparisons_sql()
+
+HISTORY_BACKFILL_SQL = backfill_sql()
 
 REPORT_BUNDLE_COUNTS_SQL = WITH_ENRICHED + "," + RUN_DAYS + """
 SELECT d.report_date, x.dataset,
