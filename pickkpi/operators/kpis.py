@@ -138,35 +138,51 @@ def daily_summary(lines: DataFrame, report_dates: ReportDates = None, config: Re
     return unpivot_daily(daily_kpis(lines, report_dates, config, approx))
 
 
+def _hourly_aggregate(lines: DataFrame, config: ReportConfig, approx: bool) -> DataFrame:
+    """The KPI inputs per (day, hour) over every hour, 23 and NULL included."""
+    return lines.groupBy("pick_date", "pick_hour").agg(*kpi_inputs(config, approx, hourly=True))
+
+
+def _hourly_kpis(agg: DataFrame, config: ReportConfig) -> DataFrame:
+    kpis = _kpi_columns(config, hourly=True)
+    in_hours = agg.where(F.col("pick_hour").between(config.first_hour, config.last_hour))
+    return in_hours.select("pick_date", "pick_hour", *[kpis[k].cast("double").alias(k) for k in schemas.HOURLY_KPIS])
+
+
 def hourly_kpis_raw(lines: DataFrame, config: ReportConfig = DEFAULT_CONFIG, approx: bool = False) -> DataFrame:
     """Unrounded KPIs per (day, hour) for the hours of the matrix."""
-    in_hours = lines.where(F.col("pick_hour").between(config.first_hour, config.last_hour))
-    agg = in_hours.groupBy("pick_date", "pick_hour").agg(*kpi_inputs(config, approx, hourly=True))
-    kpis = _kpi_columns(config, hourly=True)
-    return agg.select("pick_date", "pick_hour", *[kpis[k].cast("double").alias(k) for k in schemas.HOURLY_KPIS])
+    return _hourly_kpis(_hourly_aggregate(lines, config, approx), config)
 
 
 def hourly_matrix(lines: DataFrame, report_dates: ReportDates = None, config: ReportConfig = DEFAULT_CONFIG,
                   approx: bool = False) -> DataFrame:
     """Rounded hourly KPIs, hours ``first_hour``..``last_hour`` of every report day.
 
-    The spine of (day, hour) rows comes from the report dates, so an hour or a
-    day without lines still has its row with NULL KPIs.
+    Every report day gets all its hour rows, an hour without lines with NULL
+    KPIs. The (day, hour) aggregate is folded into one row per day holding a
+    map from hour to KPIs (at most 24 entries), and the hour sequence is
+    exploded against it; the lines are scanned once and no join with a spine
+    is needed. Default days are those with lines, hour 23 or NULL hours
+    included.
     """
+    kpi_cols = _kpi_columns(config, hourly=True)
+    agg = _hourly_aggregate(lines, config, approx)
+    in_matrix = F.col("pick_hour").between(config.first_hour, config.last_hour)
+    entry = F.struct(F.col("pick_hour"), F.struct(*[kpi_cols[k].cast("double").alias(k) for k in schemas.HOURLY_KPIS]))
+    per_day = agg.where(F.col("pick_date").isNotNull()).groupBy("pick_date").agg(
+        F.map_from_entries(F.collect_list(F.when(in_matrix, entry))).alias("_hours"))
     dates = _dates_frame(lines, report_dates)
-    if dates is None:
-        dates = lines.select(F.col("pick_date").alias("report_date")).where(F.col("report_date").isNotNull()).distinct()
-    spine = dates.select(
-        F.col("report_date").alias("pick_date"),
+    if dates is not None:
+        per_day = dates.select(F.col("report_date").alias("pick_date")).join(per_day, "pick_date", "left")
+    hours = per_day.select(
+        "pick_date", "_hours",
         F.explode(F.sequence(F.lit(config.first_hour), F.lit(config.last_hour))).alias("pick_hour"),
-    )
-    raw = hourly_kpis_raw(lines, config, approx)
-    joined = spine.join(raw, ["pick_date", "pick_hour"], "left")
-    rounded = [round_half_even(k, 2).alias(k) for k in schemas.HOURLY_VALUE_KPIS] + [
-        round_half_even(k, 4).alias(k) for k in schemas.HOURLY_RATIO_KPIS
+    ).withColumn("_kpis", F.try_element_at(F.col("_hours"), F.col("pick_hour")))
+    rounded = [round_half_even(f"_kpis.{k}", 2).alias(k) for k in schemas.HOURLY_VALUE_KPIS] + [
+        round_half_even(f"_kpis.{k}", 4).alias(k) for k in schemas.HOURLY_RATIO_KPIS
     ]
     hour_to = F.col("pick_hour") + 1
-    return joined.select(
+    return hours.select(
         F.concat(F.date_format("pick_date", "yyyy-MM-dd"), F.lit(f"_{config.area}_"), F.col("pick_hour").cast("string"),
                  F.lit("_"), hour_to.cast("string")).alias("hist_id"),
         F.col("pick_hour").cast("int").alias("hour_from"),
