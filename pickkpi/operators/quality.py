@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pickkpi.config import Scope
 from pickkpi.functions.measures import level_value, route_key
+from pickkpi.operators.enrich import lookup_join_side
 
 
 def unmatched_articles(lines: DataFrame, article_master: DataFrame, scope: Scope = Scope()) -> DataFrame:
@@ -21,7 +22,7 @@ def unmatched_routes(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Route prefixes on lines that the lookup does not know, '' included."""
     keyed = lines.select(route_key("route").alias("route_key"))
     return (
-        keyed.join(F.broadcast(lookup.select("route_key")), "route_key", "left_anti")
+        keyed.join(lookup_join_side(lookup).select("route_key"), "route_key", "left_anti")
         .groupBy("route_key")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
