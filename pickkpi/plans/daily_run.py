@@ -104,10 +104,16 @@ class DayTables:
     new_rows: DataFrame
 
 
-def build_days(snap: Snapshot, days: DataFrame, store_rows: DataFrame, staging: str) -> DayTables:
-    """Summary, hourly matrix, comparison and merged history of the report ``days``."""
+def build_days(snap: Snapshot, days: DataFrame, day_list: list[dt.date], store_rows: DataFrame,
+               staging: str) -> DayTables:
+    """Summary, hourly matrix, comparison and merged history of the report ``days``.
+
+    ``day_list`` holds the same days as values: as an ``IN`` list on the raw
+    date key it reaches the log scan, where it skips row groups and prunes
+    date partitions, so a one-day run reads one day of the log.
+    """
     cfg = snap.config
-    detail = stage_detail(snap.enriched(days), f"{staging}/detail")
+    detail = stage_detail(snap.enriched(day_list), f"{staging}/detail")
     summary = kpis.daily_summary(detail, days, cfg).checkpoint(eager=True)
     hourly = kpis.hourly_matrix(detail, days, cfg)
     stamped = hourly.join(days.select(F.col("report_date").alias("pick_date"), "last_run_at"), "pick_date")
@@ -144,7 +150,7 @@ def run_report_days(snap: Snapshot, days: DataFrame, folders: RunFolders, fmt: s
     pending_days = [r["report_date"] for r in pending.select("report_date").collect()]
     if not pending_days:
         return None
-    tables = build_days(snap, pending, store.read(), folders.staging)
+    tables = build_days(snap, pending, pending_days, store.read(), folders.staging)
     write_bundles(tables, folders.reports, pending_days, fmt)
     if halt_after_reports:
         return tables
@@ -240,7 +246,7 @@ def report_bundle_write(spark: SparkSession, tables_dir: str, root: str | None =
     folders = _folders(spark, "bundle", root)
     days = runs.report_days(snap.report_runs).checkpoint(eager=True)
     report_days_list = [r["report_date"] for r in days.select("report_date").collect()]
-    detail = stage_detail(snap.enriched(days), f"{folders.staging}/detail")
+    detail = stage_detail(snap.enriched(report_days_list), f"{folders.staging}/detail")
     summary = kpis.daily_summary(detail, days, snap.config).checkpoint(eager=True)
     hourly = kpis.hourly_matrix(detail, days, snap.config).checkpoint(eager=True)
     compared = comparison.period_comparison(summary, snap.kpi_history, snap.config).checkpoint(eager=True)

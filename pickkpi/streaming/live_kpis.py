@@ -76,9 +76,13 @@ class LiveTable:
         rows = batch.select(*schemas.PICK_LOG.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_key", BATCH_COLUMN).parquet(self.rows_dir))
-        # At most one key per calendar day, so the key list is broadcast.
-        touched = batch.select("date_key").where(decode_pick_date("date_key").isNotNull()).distinct()
-        day_rows = self._landed().join(F.broadcast(touched), "date_key", "left_semi")
+        # The touched keys are at most one per calendar day; as an IN list on
+        # the partition column they prune the landed rows to those days.
+        touched = [r[0] for r in batch.select("date_key").where(decode_pick_date("date_key").isNotNull())
+                   .distinct().collect()]
+        if not touched:
+            return
+        day_rows = self._landed().where(F.col("date_key").isin(touched))
         lines = extract_pick_lines(day_rows, self.article_master, self.config.scope)
         table = self.kpi_of(enrich_pick_lines(lines, self.route_lookup, self.config))
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
