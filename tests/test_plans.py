@@ -79,3 +79,28 @@ def test_one_day_equals_that_day_of_all_days(spark, small_dir):
 def test_enrich_keeps_line_count(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert q.pick_lines_enrich(spark, odd).count() == q.pick_lines_extract(spark, odd).count()
+
+
+def test_hot_article_is_split_when_the_master_is_shuffled(spark, data_root):
+    """With a master too large to broadcast, adaptive execution splits the hot article's partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = q.pick_lines_extract(spark, os.path.join(data_root, "sf0.1"))
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
