@@ -30,23 +30,21 @@ def add_line_measures(lines: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
     )
 
 
-def lookup_join_side(lookup: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The lookup as the build side of the route join.
+def lookup_join_side(lookup: DataFrame) -> DataFrame:
+    """The lookup's join columns as the build side of the route join.
 
-    A validated lookup has one row per key. It is hinted for broadcast only
-    while it stays under ``lookup_broadcast_rows``; a larger one is joined
-    by shuffle.
+    A lookup from ``validate_route_lookup`` carries a broadcast hint exactly
+    when its counted size is under the limit; otherwise Spark's own size
+    statistics choose between broadcast and shuffle.
     """
-    side = lookup.select("route_key", "shelf_metres", "route_category")
-    rows = side.limit(config.lookup_broadcast_rows + 1).count()
-    return F.broadcast(side) if rows <= config.lookup_broadcast_rows else side
+    return lookup.select("route_key", "shelf_metres", "route_category")
 
 
 def join_route_lookup(lines: DataFrame, lookup: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
                       keep_route_key: bool = False) -> DataFrame:
     """Shelf metres and category of the lookup row whose key equals the route's first two characters."""
     keyed = lines.withColumn("route_key", M.route_key("route"))
-    joined = keyed.join(lookup_join_side(lookup, config), "route_key", "left")
+    joined = keyed.join(lookup_join_side(lookup), "route_key", "left")
     return joined if keep_route_key else joined.drop("route_key")
 
 

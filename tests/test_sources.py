@@ -14,6 +14,7 @@ from pickkpi.operators.enrich import enrich_pick_lines
 from pickkpi.sources import pick_log as pick_log_source
 from pickkpi.sources.history import HistoryFormatError, HistoryStore, read_history
 from pickkpi.sources.route_lookup import RouteLookupError, read_route_lookup, validate_route_lookup
+from tests.test_plans import plan_text
 from tests.test_report_example import history_rows, lines_frame
 
 
@@ -124,3 +125,27 @@ def test_range_read_returns_every_stored_row(spark, small_dir):
     assert pieces.count() == whole.count()
     assert pieces.exceptAll(whole).count() == 0 and whole.exceptAll(pieces).count() == 0
     assert len(pick_log_source.range_predicates([10, 20])) == 3
+
+
+def test_lookup_single_null_key_passes_and_two_fail(spark):
+    one = spark.createDataFrame([(None, 1.0), ("01", 2.0)], "route_key string, shelf_metres double")
+    assert validate_route_lookup(one).count() == 2
+    two = spark.createDataFrame([(None, 1.0), (None, 2.0)], "route_key string, shelf_metres double")
+    with pytest.raises(RouteLookupError, match="NULL"):
+        validate_route_lookup(two)
+
+
+def test_lookup_over_the_row_limit_is_joined_by_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = spark.createDataFrame([("01", 1.0), ("02", 2.0)], "route_key string, shelf_metres double")
+        lines = lines_frame(spark)
+        small = enrich_pick_lines(lines, validate_route_lookup(raw, max_broadcast_rows=2))
+        large = enrich_pick_lines(lines, validate_route_lookup(raw, max_broadcast_rows=1))
+        assert "BroadcastHashJoin" in plan_text(small)
+        assert "BroadcastHashJoin" not in plan_text(large)
+        assert sorted(small.collect()) == sorted(large.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
