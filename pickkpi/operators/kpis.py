@@ -263,3 +263,33 @@ def route_category_shares(lines: DataFrame, config: ReportConfig = DEFAULT_CONFI
         safe_ratio("_shuttle", "categorised_lines").cast("double").alias("shuttle_share"),
         safe_ratio("_straggler", "categorised_lines").cast("double").alias("straggler_share"),
     )
+
+
+def route_metres_daily(lines: DataFrame) -> DataFrame:
+    """Shelf metres walked per pick day, area and route category.
+
+    Each route served on a day walks its lookup row's shelf metres once, however
+    many lines it carries. Lines are first counted per (day, route), a partial
+    aggregate that collapses a busy route map-side, and the per-route rows are
+    then summed per category. Lines with an unknown category form their own
+    NULL group, so no metres are lost. ``metres_per_line`` divides by the lines
+    of routes whose metres are known.
+    """
+    per_route = (
+        lines.where(F.col("pick_date").isNotNull())
+        .groupBy("pick_date", "area", "route_category", "route")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.max("shelf_metres").alias("_metres"))
+    )
+    agg = per_route.groupBy("pick_date", "area", "route_category").agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.sum("_lines").alias("line_count"),
+        F.sum("_metres").alias("shelf_metres"),
+        F.sum(F.when(F.col("_metres").isNotNull(), F.col("_lines"))).alias("_measured"),
+    )
+    return agg.select(
+        "pick_date", "area", "route_category",
+        F.col("routes").cast("long").alias("routes"),
+        F.col("line_count").cast("long").alias("line_count"),
+        F.col("shelf_metres").cast("double").alias("shelf_metres"),
+        safe_ratio("shelf_metres", "_measured").cast("double").alias("metres_per_line"),
+    )

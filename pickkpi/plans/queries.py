@@ -222,6 +222,11 @@ def route_category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.route_category_shares(snap.enriched(), snap.config)
 
 
+def route_metres_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes served, lines and shelf metres walked per pick day, area and route category."""
+    return kpis.route_metres_daily(Snapshot(spark, tables_dir).enriched())
+
+
 # History ----------------------------------------------------------------------
 
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -359,6 +359,18 @@ SELECT pick_date, count(route_category) AS categorised_lines,
   CAST(count(*) FILTER (WHERE route_category = 'N') AS DOUBLE) / NULLIF(count(route_category), 0) AS straggler_share
 FROM enriched GROUP BY pick_date"""
 
+# Shelf metres walked per pick day, area and route category: each route served
+# on a day counts its lookup row's metres once.
+ROUTE_METRES_DAILY_SQL = WITH_ENRICHED + """,
+per_route AS (
+  SELECT pick_date, area, route_category, route, count(*) AS n, max(shelf_metres) AS metres
+  FROM enriched WHERE pick_date IS NOT NULL GROUP BY pick_date, area, route_category, route
+)
+SELECT pick_date, area, route_category, count(*) AS routes, sum(n) AS line_count,
+  CAST(sum(metres) AS DOUBLE) AS shelf_metres,
+  CAST(sum(metres) AS DOUBLE) / NULLIF(sum(n) FILTER (WHERE metres IS NOT NULL), 0) AS metres_per_line
+FROM per_route GROUP BY pick_date, area, route_category"""
+
 # History ----------------------------------------------------------------------
 
 HISTORY_AS_STORED_SQL = f"SELECT {HISTORY_COLUMNS} FROM kpi_history"

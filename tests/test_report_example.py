@@ -171,3 +171,25 @@ def test_rounding_is_half_even_on_scaled_doubles(spark):
     lines = enrich_pick_lines(lines_frame(spark, rows), lookup_frame(spark))
     h8 = [r for r in kpis.hourly_matrix(lines).collect() if r.hour_from == 8][0]
     assert h8.volume_per_line == 0.12
+
+
+def test_route_metres_daily_counts_each_route_once_per_day(spark):
+    rows = [
+        (8, "B1", "L1", "K1", 1.0, 2.0, 1.0, 1.0, "E0000001", "1001"),
+        (8, "B1", "L1", "K1", 1.0, 2.0, 1.0, 1.0, "E0000001", "1001"),
+        (9, "B2", "L1", "K1", 1.0, 2.0, 1.0, 1.0, "E0000001", "1002"),
+        (9, "B2", "L1", "K1", 1.0, 2.0, 1.0, 1.0, "E0000001", "4001"),
+        (9, "B2", "L1", "K1", 1.0, 2.0, 1.0, 1.0, "E0000001", ""),
+        (9, "B3", "L1", "K1", 1.0, 2.0, 1.0, 1.0, "E0000001", "5001"),
+    ]
+    lookup = validate_route_lookup(spark.createDataFrame(
+        [("10", 100.0, "GK"), ("40", 400.0, None), ("50", None, None)],
+        "route_key string, shelf_metres double, route_category string"))
+    got = {r.route_category: r for r in kpis.route_metres_daily(enrich_pick_lines(lines_frame(spark, rows), lookup))
+           .collect()}
+    assert set(got) == {"GK", None}
+    gk, unknown = got["GK"], got[None]
+    # Routes 1001 and 1002 share key 10: two routes, 100 m each.
+    assert (gk.routes, gk.line_count, gk.shelf_metres, gk.metres_per_line) == (2, 3, 200.0, pytest.approx(200 / 3))
+    # 4001 has metres, '' and 5001 have none: 400 m over the one measured line.
+    assert (unknown.routes, unknown.line_count, unknown.shelf_metres, unknown.metres_per_line) == (3, 3, 400.0, 400.0)
