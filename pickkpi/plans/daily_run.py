@@ -277,6 +277,33 @@ def history_upsert(spark: SparkSession, tables_dir: str, root: str | None = None
     return store.read()
 
 
+def hourly_matrix_rerun(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Recompute the hourly rows of every stale report day and upsert them into history.
+
+    A report day is stale when scoped log rows arrived after its last run, so
+    its stored hourly rows miss them. This job recomputes those days from the
+    whole log as it is now, replaces their rows in the store (only the years
+    they fall in are rewritten) and returns the stale days' rows as stored.
+    Running it again writes the same values.
+    """
+    snap = Snapshot(spark, tables_dir)
+    store = open_store(snap, _folders(spark, "stale-rerun", root).history)
+    stale = runs.stale_report_days(snap.report_runs, snap.pick_log, snap.config.scope).select("report_date")
+    stale = stale.checkpoint(eager=True)
+    # At most one row per calendar day: the IN list that prunes the log scan.
+    day_list = [r["report_date"] for r in stale.collect()]
+    stale_days = stale.select(F.col("report_date").alias("pick_date"))
+    if day_list:
+        hourly = kpis.hourly_matrix(snap.enriched(day_list), stale, snap.config)
+        new_rows = history.with_written_at(hourly, F.current_timestamp()).checkpoint(eager=True)
+        merged = history.upsert(store.read(), new_rows)
+        touched = new_rows.select(F.year("pick_date").alias(YEAR_COLUMN)).distinct()
+        store.replace_years(merged.withColumn(YEAR_COLUMN, F.year("pick_date")).join(
+            touched, YEAR_COLUMN, "left_semi").drop(YEAR_COLUMN))
+    stored = history.dedup_latest(store.read())
+    return stored.join(stale_days, "pick_date", "left_semi").select(*history.HISTORY_COLUMNS)
+
+
 # The extended bundle ------------------------------------------------------------
 
 EXTENDED_TABLES = ("detail", "summary", "hourly", "hour_totals", "zone_totals", "history", "history_overview")

@@ -99,3 +99,29 @@ def test_backfill_equals_day_by_day(spark, small_dir):
         g = got_rows[(e.pick_date, e.metric)]
         for k in ("prev_day", "mtd", "ytd", "prev_ytd", "mtd_delta"):
             assert (g[k] is None and e[k] is None) or g[k] == pytest.approx(e[k], rel=1e-12)
+
+
+def test_stale_rerun_replaces_exactly_the_stale_days(spark, small_dir):
+    import tempfile
+    from pickkpi.operators import history
+    from pickkpi.plans import queries as q
+    from tests.frames import compare
+    root = tempfile.mkdtemp(prefix="pickkpi-stale-")
+    stale_days = sorted(r.report_date for r in q.stale_report_days(spark, small_dir).collect())
+    assert stale_days
+    got = daily_run.hourly_matrix_rerun(spark, small_dir, root=root)
+    got_rows = sorted(got.drop("written_at").collect())
+    assert sorted({r.pick_date for r in got_rows}) == stale_days
+    # The stored rows of stale days equal the hourly matrix over the whole log now.
+    want = q.hourly_matrix(spark, small_dir, stale_days)
+    problems = compare(got.drop("written_at").toPandas(), want.toPandas())
+    assert not problems, "\n".join(problems[:6])
+    # Every other day keeps its stored rows.
+    stored = daily_run.final_history(spark, daily_run.RunFolders.under(root))
+    before = history.dedup_latest(Snapshot(spark, small_dir).kpi_history)
+    others = F.col("pick_date").isin(stale_days)
+    assert sorted(stored.where(~others | F.col("pick_date").isNull()).collect()) == sorted(
+        before.where(~others | F.col("pick_date").isNull()).collect())
+    # A second run writes the same values.
+    again = daily_run.hourly_matrix_rerun(spark, small_dir, root=root).drop("written_at")
+    assert sorted(again.collect()) == got_rows
