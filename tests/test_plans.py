@@ -40,7 +40,7 @@ def test_lookup_is_broadcast(spark, small_dir):
 
 def test_no_python_evaluation_in_any_read_query(spark, small_dir):
     for name in ("pick_lines_enrich", "daily_summary", "hourly_matrix", "period_comparison", "totals_by_hour",
-                 "approx_daily_summary", "history_reconcile", "late_rows_impact"):
+                 "approx_daily_summary", "history_reconcile", "late_rows_impact", "route_metres_daily"):
         plan = plan_text(getattr(q, name)(spark, small_dir))
         assert "Python" not in plan, name
 
@@ -52,6 +52,14 @@ def test_hourly_matrix_is_one_aggregate_not_one_pass_per_hour(spark, small_dir):
     assert len(locations) == 1
 
 
+def test_route_metres_scan_the_log_once_and_pre_aggregate(spark, small_dir):
+    plan = plan_text(q.route_metres_daily(spark, small_dir))
+    locations = [line for line in plan.splitlines() if line.startswith("Location") and "pick_log.parquet" in line]
+    assert len(locations) == 1
+    # Both the per-route and the per-category aggregates have a partial, map-side phase.
+    assert plan.count("partial_count") >= 2
+
+
 def test_repartitioning_changes_nothing(spark, small_dir):
     from pickkpi.operators import kpis
     from pickkpi.plans.snapshot import Snapshot
