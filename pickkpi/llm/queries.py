@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickkpi.llm import language, packing, quality, sharding, token_files
+from pickkpi.llm import decontamination, language, packing, quality, repeats, sharding, token_files
 from pickkpi.llm.storage import delete_at_exit
 from pickkpi.session import new_work_dir
 
@@ -80,3 +80,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & quality.passes()).alias("kept"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that the corpus holds more than once."""
+    cut = repeats.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, and how many edits part the two."""
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    found = decontamination.benchmark_matches(F.col("text"), benchmark)
+    return documents(spark, tables_dir).select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -12,43 +13,70 @@ from tokenizers import Tokenizer
 CUT = re.compile(r" (?=\S)")
 
 
+#: Characters cut, and pieces encoded, at a time: both take far more memory than the ids they give.
+CHARACTERS, PIECES = 1 << 20, 2048
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
     A text is cut where the tokenizer itself always cuts, and each distinct
     piece is encoded once and remembered; the ids equal those of the whole
-    text. When ``remembered`` pieces are held, the memory starts afresh, which
-    changes the speed and never the ids.
+    text. Once ``remembered`` pieces are held, those not met again are
+    forgotten, which changes the speed and never the ids.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # A byte-level token is written with one character for each byte that it stands for.
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.remembered = remembered
+        # By their text after the space they begin with.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int | None = None) -> list[np.ndarray]:
         """The ids of every text as unsigned 32-bit integers, followed by ``end_id`` if given."""
-        if len(self.known) > self.remembered:
-            self.known = {}
-        known = self.known
-        cut = [CUT.split(text) for text in texts]
-        # ``known`` holds pieces by their text after the space; the first piece of a text has no space before it.
-        new = list({p: None for _, *rest in cut for p in rest if p not in known})
-        firsts = self._ids([first for first, *_ in cut])
-        known.update(zip(new, self._ids([f" {p}" for p in new]), strict=True))
+        out: list[np.ndarray] = []
         end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
-        return [
-            np.frombuffer(first + b"".join([known[p] for p in rest]) + end, dtype="<u4")
-            for first, (_, *rest) in zip(firsts, cut, strict=True)
-        ]
+        at = 0
+        while at < len(texts):
+            upto, size = at, 0
+            while upto < len(texts) and (upto == at or size + len(texts[upto]) <= CHARACTERS):
+                size += len(texts[upto])
+                upto += 1
+            cut = [CUT.split(text) for text in texts[at:upto]]
+            firsts = self.tokenizer.encode_batch_fast([pieces.pop(0) for pieces in cut], add_special_tokens=False)
+            self._learn({p: None for pieces in cut for p in pieces})
+            known = self.known
+            for first, pieces in zip(firsts, cut, strict=True):
+                out.append(np.frombuffer(np.array(first.ids, dtype="<u4").tobytes() + b"".join([known[p] for p in pieces]) + end, dtype="<u4"))
+            at = upto
+        return out
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+    def _learn(self, pieces: dict[str, None]) -> None:
+        if len(self.known) > self.remembered:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = [p for p in pieces if p not in known]
+        if older:
+            known.update({p: older[p] for p in new if p in older})
+            new = [p for p in new if p not in older]
+        for at in range(0, len(new), PIECES):
+            some = new[at : at + PIECES]
+            # Encoded as one text, and cut again where the bytes of each piece end.
+            ids = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids
+            ids = np.array(ids, dtype="<u4")
+            ends = np.cumsum([len(p.encode()) + 1 for p in some])
+            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
+            known.update(zip(some, (ids[a:b].tobytes() for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """One encoder for each file and Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return TextEncoder(path)
