@@ -33,6 +33,8 @@ from pickkpi.llm.storage import stored
 SEGMENT = 1 << 19
 #: Positions that one row of the second sort stands for.
 STEP = 16
+#: Rows given to Spark at a time.
+ROWS = 1 << 16
 POSITION_BITS = np.uint64(0xFFFFFF)
 
 
@@ -67,12 +69,23 @@ def sampled(data: np.ndarray, size: int) -> Iterator[dict[str, np.ndarray]]:
         }
 
 
+def _joined(parts: list[dict[str, np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({c: np.concatenate([p[c] for p in parts]) for c in parts[0]})
+
+
 def _sample_texts(size: int):
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in frames:
+            held, n = [], 0
             for row, text in zip(df["row"], df["text"], strict=True):
                 for found in sampled(np.frombuffer(text.encode(), np.uint8), size):
-                    yield pd.DataFrame({"row": row, **found})
+                    held.append({"row": np.full(len(found["start"]), row), **found})
+                    n += len(found["start"])
+                if n > ROWS:
+                    yield _joined(held)
+                    held, n = [], 0
+            if held:
+                yield _joined(held)
 
     return sample
 
@@ -81,24 +94,28 @@ def _steps(size: int):
     """Cut the runs of a text into steps of 16 positions, aligned to the representing stretch."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["row", "core", "lo", "hi", "name", "rank", "left", "right"]
         for df in frames:
+            out: list[tuple] = []
             for row, text, runs in zip(df["row"], df["text"], df["runs"], strict=True):
-                data = np.frombuffer(text.encode(), np.uint8)
-                out = []
+                data = text.encode()
+                points = np.frombuffer(data, np.uint8)
                 for run in runs:
                     at = run["start"] + run["before"]
                     # Distances from a position to the stretch, in this run.
                     least, most = run["before"] - run["n"] + 1, run["before"]
-                    around = data[run["start"] : at + size + STEP]
-                    prefixes, shift = Prefixes(around), run["start"]
-                    steps = np.arange(least // STEP, most // STEP + 1)
-                    core = at - steps * STEP
+                    shift = run["start"]
+                    prefixes = Prefixes(points[shift : at + size + STEP])
+                    core = at - np.arange(least // STEP, most // STEP + 1) * STEP
                     ranks = prefixes.stretches(core - shift, core - shift + size - STEP + 1).view(np.int64)
-                    for j, c, rank in zip(steps.tolist(), core.tolist(), ranks.tolist(), strict=True):
-                        lo, hi = max(least - j * STEP, 0), min(most - j * STEP, STEP - 1)
-                        sides = data[c - hi : c].tobytes(), data[c + size - STEP + 1 : c + size - lo].tobytes()
+                    for c, rank in zip(core.tolist(), ranks.tolist(), strict=True):
+                        lo, hi = max(least - (at - c), 0), min(most - (at - c), STEP - 1)
+                        sides = data[c - hi : c], data[c + size - STEP + 1 : c + size - lo]
                         out.append((row, c, lo, hi, run["name"], rank, *sides))
-                yield pd.DataFrame(out, columns=["row", "core", "lo", "hi", "name", "rank", "left", "right"])
+                if len(out) > ROWS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
 
     return cut
 
@@ -110,11 +127,13 @@ def settle(runs: DataFrame, key: list[str], whole: list[str], label: str) -> tup
     Of those that differ, one run for each ``whole`` stays open.
     """
     of_whole = F.struct(*whole)
-    shared = (
+    # Written before the join, so that Spark can split a key that very many runs share.
+    shared = stored(
         runs.groupBy(*key)
         .agg(F.count("*").alias("_n"), F.min(of_whole).alias("_least"), F.max(of_whole).alias("_most"))
         .where("_n > 1")
-        .select(*key, (F.col("_least") != F.col("_most")).alias("_differ"))
+        .select(*key, (F.col("_least") != F.col("_most")).alias("_differ")),
+        f"{label}-shared",
     )
     live = stored(runs.join(shared, key), label)
     differing = live.where("_differ").drop("_differ")
@@ -136,9 +155,8 @@ def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
     runs = texts.mapInPandas(_sample_texts(size), "row long, start int, n int, before int, name long, whole long")
     repeated, open_runs = settle(runs, ["name"], ["whole"], "repeats-half")
     by_text = open_runs.groupBy("row").agg(F.collect_list(F.struct("start", "n", "before", "name")).alias("runs"))
-    steps = texts.join(by_text, "row").select("row", "text", "runs").mapInPandas(
-        _steps(size), "row long, core int, lo int, hi int, name long, rank long, left binary, right binary"
-    )
+    shape = "row long, core int, lo int, hi int, name long, rank long, left binary, right binary"
+    steps = stored(texts.join(by_text, "row").select("row", "text", "runs").mapInPandas(_steps(size), shape), "repeats-steps")
     again, open_steps = settle(steps, ["name", "rank"], ["lo", "hi", "left", "right"], "repeats-step")
     # A passage is its step's rank and the bytes on both sides: as many on the left as it starts before the step's end.
     single = open_steps.withColumn("e", F.explode(F.sequence("lo", "hi"))).select(
