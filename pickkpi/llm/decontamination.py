@@ -18,15 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickkpi.llm.fingerprints import MIX, mixed
+from pickkpi.llm.fingerprints import MIX
 
+#: A power of two.
 Q = 8
 #: Edits that a copy may have, as a share of the item's characters.
 EDIT_SHARE = 0.1
 #: Characters of a text searched at a time.
-CHUNK = 1 << 19
+CHUNK = 1 << 16
 #: Benchmark characters searched at once; a larger benchmark is searched in several blocks.
 BLOCK_CHARACTERS = 8 << 20
+#: An odd factor for each length that is doubled.
+FACTORS = {1: np.uint64(0xD6E8FEB86659FD93), 2: np.uint64(0xA0761D6478BD642F), 4: np.uint64(0xE7037ED1A0B428DB)}
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 
@@ -40,18 +43,20 @@ def _points(text: str) -> np.ndarray:
 
 
 def _qgrams(points: np.ndarray) -> np.ndarray:
-    n = max(len(points) - Q + 1, 0)
-    codes = np.zeros(n, np.uint64)
-    for k in range(Q):
-        codes = codes * MIX + points[k : k + n]
-    return mixed(codes)
+    """A code for every 8 characters, from the codes of 2 and 4."""
+    codes, length = points.astype(np.uint64), 1
+    while length < Q:
+        codes = codes[:-length] * FACTORS[length] + codes[length:] if len(codes) > length else codes[:0]
+        length *= 2
+    return codes * MIX
 
 
-def least_edits(item: np.ndarray, region: np.ndarray, first: int, width: int) -> int:
+def least_edits(item: np.ndarray, region: np.ndarray, first: int, width: int, most: int) -> int:
     """The fewest edits between an item and any stretch of the region, within ``width`` diagonals from ``first``.
 
     Row ``i`` of the alignment holds, for every diagonal ``d``, the cost of
     the item's first ``i`` characters against the region up to ``i + d``.
+    Costs never fall, so it stops, with more than ``most``, once all exceed it.
     """
     far, diagonals = len(item) + len(region), np.arange(width)
     padded = np.full(len(item) + width + abs(first) + len(region), 0xFFFFFFFF, np.uint32)
@@ -64,6 +69,8 @@ def least_edits(item: np.ndarray, region: np.ndarray, first: int, width: int) ->
         step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
         # A character of the region left out moves the path one diagonal on.
         cost = np.minimum(np.minimum.accumulate(step - diagonals) + diagonals, far)
+        if i % 8 == 7 and cost.min() > most:
+            break
     return int(cost.min())
 
 
@@ -142,7 +149,7 @@ class BenchmarkIndex:
             if owner.get(i, edits + 1) == 0:
                 continue
             exact = self.texts[i] in joined[lo : lo + len(region)]
-            cost = 0 if exact else least_edits(self.points[i], region, diagonal - lo, 2 * (width + edits))
+            cost = 0 if exact else least_edits(self.points[i], region, diagonal - lo, 2 * (width + edits), edits)
             if cost <= edits:
                 owner[i] = min(cost, owner.get(i, cost))
 

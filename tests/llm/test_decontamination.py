@@ -58,7 +58,7 @@ def test_long_texts_are_searched_whole(monkeypatch):
 
 def test_band_alignment_counts_edits():
     points = lambda s: np.frombuffer(s.encode("utf-32-le"), dtype="<u4")
-    assert dc.least_edits(points("abcdef"), points("xxabXdeefxx"), -2, 12) == 2
+    assert dc.least_edits(points("abcdef"), points("xxabXdeefxx"), -2, 12, 5) == 2
 
 
 def test_documents_and_blocks(spark, monkeypatch):
