@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickkpi.llm import decontamination, language, packing, quality, repeats, sharding, token_files
-from pickkpi.llm.storage import delete_at_exit
+from pickkpi.llm import decontamination, language, licences, near_duplicates, packing, quality, repeats, sharding, token_counts, token_files
+from pickkpi.llm.storage import delete_at_exit, stored
 from pickkpi.session import new_work_dir
 
 #: Tokens that one training sequence holds.
@@ -93,3 +93,22 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     found = decontamination.benchmark_matches(F.col("text"), benchmark)
     return documents(spark, tables_dir).select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.*")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, named by the least document id in it."""
+    rows = near_duplicates.near_duplicate_classes(documents(spark, tables_dir).select("doc_id", "text"))
+    rows = stored(rows.select("doc_id", F.col("class_id").alias("row_class")), "near-classes")
+    names = rows.groupBy("row_class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return rows.join(stored(names, "near-names"), "row_class").select("doc_id", "class_id", "class_size")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the documents that states a known licence."""
+    return licences.licence_notices(documents(spark, tables_dir))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(documents(spark, tables_dir), vocabulary)

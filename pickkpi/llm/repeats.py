@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickkpi.llm.fingerprints import Prefixes, mixed
@@ -215,3 +215,13 @@ def remove_repeats(docs: DataFrame, size: int = 400, text_col: str = "text") ->
         (n_bytes - F.octet_length("_cut.kept")).alias("n_removed"),
         F.col("_cut.n_spans").cast("long").alias("n_spans"),
     )
+
+
+def as_text(kept: Column) -> Column:
+    """The kept bytes as text, without the parts of characters that a cut left over."""
+
+    @F.pandas_udf("string")
+    def decode(data: pd.Series) -> pd.Series:
+        return data.map(lambda b: b.decode("utf-8", "ignore"))
+
+    return decode(kept)
