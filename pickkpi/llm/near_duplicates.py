@@ -27,8 +27,6 @@ SIMILARITY = 0.8
 #: Keys of a document, and shingles in each. Two documents at 0.8 share no key with a chance of one in a million.
 KEYS, IN_KEY = 20, 3
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, KEYS, dtype=np.uint64)
-#: Comparisons with one document of each bucket, before all pairs that are left open are compared.
-HUB_ROUNDS = 4
 #: Bytes of words: ASCII letters and digits, and all that UTF-8 uses beyond ASCII.
 IN_WORD = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
 
@@ -124,41 +122,54 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def classes_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The class of every document with a near duplicate: ``node`` and ``root``.
 
-    All documents of a bucket (a shared key) that are of other classes are
-    compared with one of them, the hub, taken from the smallest class there.
-    The hub is then done with the bucket, and a bucket is done when all left
-    in it are of one class. Buckets still open after ``HUB_ROUNDS`` have all
-    their pairs of different classes compared, so no candidate is left out.
+    Documents that share a key are a bucket. Where a passage common to many
+    documents fills a bucket, its documents are dealt anew by pairs of keys,
+    which brings those together that share more than the passage.
     """
+    labels = sketches.select(F.col("row").alias("node"), F.col("row").alias("root")).limit(0)
     spread = sketches.select("row", "n", F.explode("keys").alias("key"))
+    labels, still_open = _link_buckets(spread, labels, texts)
+    if still_open is not None:
+        at = F.sequence(F.lit(0), F.lit(KEYS - 1))
+        pairs = [F.transform(at, lambda i, s=s: F.xxhash64(F.lit(s), F.get("keys", i), F.get("keys", (i + s) % KEYS))) for s in (1, 2, 3)]
+        rows = sketches.join(stored(still_open.select("row").distinct(), "near-rest"), "row", "left_semi")
+        labels, _ = _link_buckets(rows.select("row", "n", F.explode(F.concat(*pairs)).alias("key")), labels, texts)
+    return labels
+
+
+def _link_buckets(spread: DataFrame, labels: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Join the classes that meet in a bucket; returns the labels, and the buckets that keep several classes.
+
+    In every round all documents of a bucket that are of other classes are
+    compared with one of them, the hub, taken from the smallest class there.
+    The hub is then done with the bucket. Rounds go on until one finds no
+    link, so their comparisons grow with the documents, not with their pairs.
+    """
     shared = spread.groupBy("key").count().where("count > 1").select("key")
     bucket = stored(spread.join(stored(shared, "near-keys"), "key"), "near-buckets")
-    labels = bucket.select(F.col("row").alias("node"), F.col("row").alias("root")).limit(0)
     # Both texts need enough shingles for the threshold.
     fits = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
-    for turn in range(HUB_ROUNDS + 1):
+    while True:
         labelled = bucket.join(labels, bucket["row"] == labels["node"], "left").select(
             "key", "row", "n", F.coalesce("root", "row").alias("cls")
         )
         held = labelled.groupBy("key", "cls").agg(F.count("*").alias("size"), F.min(F.struct("row", "n")).alias("one"))
-        hubs = held.groupBy("key").agg(F.count("*").alias("classes"), F.min(F.struct("size", "one", "cls")).alias("hub")).where("classes > 1")
-        hubs = stored(hubs.select("key", F.col("hub.one.row").alias("hub"), F.col("hub.one.n").alias("hub_n"), F.col("hub.cls").alias("hub_cls")), "near-hubs")
+        hubs = held.groupBy("key").agg(F.count("*").alias("classes"), F.min(F.struct("size", "one", "cls")).alias("hub"))
+        hubs = hubs.where("classes > 1").select(
+            "key", F.col("hub.one.row").alias("hub"), F.col("hub.one.n").alias("hub_n"), F.col("hub.cls").alias("hub_cls")
+        )
+        hubs = stored(hubs, "near-hubs")
         if hubs.isEmpty():
-            break
+            return labels, None
         bucket = stored(labelled.join(hubs, "key"), "near-open")
-        if turn < HUB_ROUNDS:
-            pairs = bucket.where("cls != hub_cls").where(fits).select(F.col("row").alias("a"), F.col("hub").alias("b"))
-        else:
-            other = bucket.select("key", F.col("row").alias("hub"), F.col("n").alias("hub_n"), F.col("cls").alias("hub_cls"))
-            mine = bucket.select("key", "row", "n", "cls")
-            pairs = mine.join(other, "key").where("cls < hub_cls").where(fits).select(F.col("row").alias("a"), F.col("hub").alias("b"))
+        pairs = bucket.where("cls != hub_cls").where(fits).select(F.col("row").alias("a"), F.col("hub").alias("b"))
         links = verified(pairs.distinct(), texts)
         bucket = bucket.where("row != hub").select("key", "row", "n")
-        if not links.isEmpty():
-            # Earlier classes stay linked through their roots.
-            earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-            labels = connected_components(links.unionByName(earlier))
-    return labels
+        if links.isEmpty():
+            return labels, bucket
+        # Earlier classes stay linked through their roots.
+        earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        labels = connected_components(links.unionByName(earlier))
 
 
 def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -3,7 +3,6 @@
 import random
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from pickkpi.llm import near_duplicates as nd
@@ -49,11 +48,12 @@ def test_alignment_equals_the_full_table_above_the_threshold():
         assert got == want if want >= nd.SIMILARITY else got < nd.SIMILARITY
 
 
-@pytest.mark.parametrize("rounds", [0, 4])
-def test_classes_equal_those_of_all_pairs(spark, rounds, monkeypatch):
-    monkeypatch.setattr(nd, "HUB_ROUNDS", rounds)
+def test_classes_equal_those_of_all_pairs(spark):
     rng = random.Random(2)
     texts = [varied(prose(g, 70), rng, rng.randint(0, 3)) for g in range(12) for _ in range(8)]
+    # A long passage that many otherwise different texts share, two of them near copies.
+    texts += [f"{prose(700, 60)} {prose(701 + i, 40)}" for i in range(15)]
+    texts += [f"{texts[-1]} indeed"]
     texts += [prose(500, 60)] * 20 + [prose(600 + i, 60) for i in range(20)]
     alike = [(i, j) for i, j in combinations(range(len(texts)), 2) if plain_similarity(texts[i], texts[j]) >= nd.SIMILARITY]
     want = groups(alike, range(len(texts)))
