@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 #: Keys of a document, and shingles in each. Two documents at 0.8 share no key with a chance of one in a million.
 KEYS, IN_KEY = 20, 3
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, KEYS, dtype=np.uint64)
+#: Hubs that each bucket is compared with, for single keys and again for pairs of keys.
+ROUNDS = 2
 #: Bytes of words: ASCII letters and digits, and all that UTF-8 uses beyond ASCII.
 IN_WORD = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
 
@@ -142,14 +144,15 @@ def _link_buckets(spread: DataFrame, labels: DataFrame, texts: DataFrame) -> tup
 
     In every round all documents of a bucket that are of other classes are
     compared with one of them, the hub, taken from the smallest class there.
-    The hub is then done with the bucket. Rounds go on until one finds no
-    link, so their comparisons grow with the documents, not with their pairs.
+    The hub is then done with the bucket. The rounds are few, so comparisons
+    grow with the documents and not with their pairs; two documents that no
+    hub links meet again in the other buckets they share.
     """
     shared = spread.groupBy("key").count().where("count > 1").select("key")
     bucket = stored(spread.join(stored(shared, "near-keys"), "key"), "near-buckets")
     # Both texts need enough shingles for the threshold.
     fits = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
-    while True:
+    for _ in range(ROUNDS):
         labelled = bucket.join(labels, bucket["row"] == labels["node"], "left").select(
             "key", "row", "n", F.coalesce("root", "row").alias("cls")
         )
@@ -170,6 +173,7 @@ def _link_buckets(spread: DataFrame, labels: DataFrame, texts: DataFrame) -> tup
         # Earlier classes stay linked through their roots.
         earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
         labels = connected_components(links.unionByName(earlier))
+    return labels, bucket
 
 
 def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
