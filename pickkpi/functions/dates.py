@@ -52,10 +52,10 @@ def decode_pick_minute(time_key: Column | str) -> Column:
 def business_date(run_at: Column | str) -> Column:
     """The day a report run reports: Monday runs the previous Friday, others yesterday.
 
-    The run date is the calendar date of ``run_at`` in the session time zone
-    (UTC). There is no holiday calendar.
+    The run date is the calendar date of ``run_at`` in UTC, whatever the
+    session's time zone. There is no holiday calendar.
     """
-    run_date = F.to_date(_col(run_at))
+    run_date = F.date_from_unix_date(F.floor(F.unix_seconds(_col(run_at)) / 86400).cast("int"))
     return F.date_sub(run_date, F.when(F.dayofweek(run_date) == 2, 3).otherwise(1))
 
 

@@ -87,7 +87,7 @@ def stage_detail(lines: DataFrame, path: str) -> DataFrame:
     # Range partitioning keeps each task to a few neighbouring days (few
     # files per day) while the tie-break columns still split a busy day.
     clustered = lines.repartitionByRange("pick_date", "stop_id", "container_id", "order_id")
-    clustered.write.mode("overwrite").partitionBy("pick_date").parquet(path)
+    clustered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pick_date").parquet(path)
     return lines.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)
 
 
@@ -201,25 +201,23 @@ def report_rerun_after_stop(spark: SparkSession, tables_dir: str, stop_run_id: i
 
 def history_backfill(spark: SparkSession, tables_dir: str, root: str | None = None, fmt: str = "parquet",
                      written_at: dt.datetime | None = None) -> DataFrame:
-    """Backfill every pick day with lines, oldest first; returns each day's comparison rows."""
+    """Backfill every pick day with lines, oldest first; returns each day's comparison rows.
+
+    Days that an earlier backfill on the same ``root`` has recorded keep their
+    folders and history; their comparisons are returned all the same.
+    """
     snap = Snapshot(spark, tables_dir)
     folders = _folders(spark, "backfill", root)
     stamp = F.lit(written_at).cast("timestamp") if written_at else F.current_timestamp()
     days = (
         snap.lines().where(F.col("pick_date").isNotNull()).select(F.col("pick_date").alias("report_date"))
         .distinct().withColumn("last_run_at", stamp)
-    )
+    ).checkpoint(eager=True)
     tables = run_report_days(snap, days, folders, fmt)
-    if tables is None:
-        return _empty_comparison(spark)
-    return tables.comparison
-
-
-def _empty_comparison(spark: SparkSession) -> DataFrame:
-    cols = ["prev_day", "prev_day_delta", "mtd", "mtd_delta", "ytd", "ytd_delta", "prev_ytd", "prev_ytd_delta"]
-    schema = T.StructType([T.StructField("pick_date", T.DateType()), T.StructField("area", T.StringType()),
-                           T.StructField("metric", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in cols])
-    return spark.createDataFrame([], schema)
+    if tables is not None and tables.days.count() == days.count():
+        return tables.comparison
+    summary = kpis.daily_summary(snap.enriched(days), days, snap.config)
+    return comparison.period_comparison(summary, final_history(spark, folders), snap.config)
 
 
 def run_comparisons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +267,8 @@ def history_upsert(spark: SparkSession, tables_dir: str, root: str | None = None
     """Upsert the hourly rows of every pick day into the stored history, in place."""
     snap = Snapshot(spark, tables_dir)
     store = open_store(snap, _folders(spark, "upsert", root).history)
-    new_rows = history.with_written_at(kpis.hourly_matrix(snap.enriched(), None, snap.config))
+    # Used three times below; computed from the log once.
+    new_rows = history.with_written_at(kpis.hourly_matrix(snap.enriched(), None, snap.config)).checkpoint(eager=True)
     merged = history.upsert(store.read(), new_rows)
     touched = new_rows.select(F.year("pick_date").alias(YEAR_COLUMN)).distinct()
     store.replace_years(merged.withColumn(YEAR_COLUMN, F.year("pick_date")).join(

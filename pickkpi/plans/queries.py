@@ -166,14 +166,21 @@ def article_master_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # KPIs -------------------------------------------------------------------------
 
+def _as_list(report_dates: Dates) -> Dates:
+    """Dates that can be read more than once, as a generator can't."""
+    return report_dates if report_dates is None or isinstance(report_dates, DataFrame) else list(report_dates)
+
+
 def daily_summary(spark: SparkSession, tables_dir: str, report_dates: Dates = None) -> DataFrame:
     """The eight daily KPIs per report day, in report order."""
+    report_dates = _as_list(report_dates)
     snap = Snapshot(spark, tables_dir)
     return kpis.daily_summary(snap.enriched(report_dates), report_dates, snap.config)
 
 
 def approx_daily_summary(spark: SparkSession, tables_dir: str, report_dates: Dates = None) -> DataFrame:
     """The daily KPIs with sketched distinct counts."""
+    report_dates = _as_list(report_dates)
     snap = Snapshot(spark, tables_dir)
     return kpis.daily_summary(snap.enriched(report_dates), report_dates, snap.config, approx=True)
 
@@ -186,23 +193,30 @@ def kpi_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_matrix(spark: SparkSession, tables_dir: str, report_dates: Dates = None) -> DataFrame:
     """The rounded hourly matrix of every report day, with history ids."""
+    report_dates = _as_list(report_dates)
     snap = Snapshot(spark, tables_dir)
     return kpis.hourly_matrix(snap.enriched(report_dates), report_dates, snap.config)
 
 
+def _measured_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick lines with their measures, for totals that need no route."""
+    snap = Snapshot(spark, tables_dir)
+    return add_line_measures(snap.lines(), snap.config)
+
+
 def totals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production totals per day and hour."""
-    return kpis.totals_by_hour(Snapshot(spark, tables_dir).enriched())
+    return kpis.totals_by_hour(_measured_lines(spark, tables_dir))
 
 
 def approx_totals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production totals per day and hour with sketched distinct counts."""
-    return kpis.totals_by_hour(Snapshot(spark, tables_dir).enriched(), approx=True)
+    return kpis.totals_by_hour(_measured_lines(spark, tables_dir), approx=True)
 
 
 def totals_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production totals per day and storage zone."""
-    return kpis.totals_by_zone(Snapshot(spark, tables_dir).enriched())
+    return kpis.totals_by_zone(_measured_lines(spark, tables_dir))
 
 
 def avg_lines_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,6 +272,7 @@ def history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_comparison(spark: SparkSession, tables_dir: str, report_dates: Dates = None) -> DataFrame:
     """Each report day against previous day, MTD, YTD and prior YTD of stored history."""
+    report_dates = _as_list(report_dates)
     snap = Snapshot(spark, tables_dir)
     summary = kpis.daily_summary(snap.enriched(report_dates), report_dates, snap.config)
     return comparison.period_comparison(summary, snap.kpi_history, snap.config)
