@@ -68,7 +68,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     held = rows.groupBy("part").agg(F.sum("n_tokens").alias("held"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = held.select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("first"))
-    return rows.join(first, "part").withColumn("start", F.col("first") + F.col("start_in_part")).drop("first")
+    # One row for each file: small enough to send to every task, which spares moving the ids.
+    return rows.join(F.broadcast(first), "part").withColumn("start", F.col("first") + F.col("start_in_part")).drop("first")
 
 
 @F.pandas_udf(LongType())
