@@ -16,6 +16,8 @@ from sentencepiece import SentencePieceProcessor
 WORD_START = "▁"
 #: Texts whose distinct words are counted together.
 TEXTS = 2000
+#: Characters of counted words that a worker keeps for its next texts.
+KEPT_CHARACTERS = 1 << 23
 
 
 class UnigramCounter:
@@ -34,6 +36,17 @@ class UnigramCounter:
         self.scores = {model.id_to_piece(i): -math.log(rank) - norm for rank, i in enumerate(usable, 1)}
         self.byte_score = -math.log(len(usable) + 1) - norm
         self.longest = max(map(len, self.scores), default=1)
+        self.known: dict[str, int] = {}
+        self.known_characters = 0
+
+    def tokens_of(self, words: set[str]) -> dict[str, int]:
+        """The tokens of at least these words, of which only new ones are counted."""
+        if self.known_characters > KEPT_CHARACTERS:
+            self.known, self.known_characters = {}, 0
+        new = words - self.known.keys()
+        self.known |= self.count_words(new)
+        self.known_characters += sum(map(len, new))
+        return self.known
 
     def count_words(self, words: set[str]) -> dict[str, int]:
         """The tokens of every word.
@@ -81,7 +94,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
             for at in range(0, len(df), TEXTS):
                 some = df.iloc[at : at + TEXTS]
                 split = [(t or "").split() for t in some["text"]]
-                known = counter(vocabulary_file).count_words({w for words in split for w in words})
+                known = counter(vocabulary_file).tokens_of({w for words in split for w in words})
                 tokens = [sum([known[w] for w in words]) for words in split]
                 yield pd.DataFrame({"key": some["key"], "n_words": [len(words) for words in split], "n_tokens": tokens})
 
