@@ -44,9 +44,6 @@ class ReportConfig:
     # Flag values of the unpacked column.
     flag_yes: str = "ja"
     flag_no: str = "nein"
-    # Largest route lookup that is broadcast to every task; a larger one is
-    # joined by shuffle.
-    lookup_broadcast_rows: int = 200_000
 
 
 DEFAULT_CONFIG = ReportConfig()

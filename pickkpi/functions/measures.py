@@ -29,6 +29,15 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator), _col(denominator))
 
 
+def exact_sum(value: Column | str) -> Column:
+    """A sum of doubles that does not depend on the order of the rows.
+
+    Each value counts to twelve decimals; one that is no number, or above
+    10^16, is left out.
+    """
+    return F.sum(_col(value).try_cast("decimal(28,12)")).cast("double")
+
+
 def level_value(level_code: Column | str) -> Column:
     """Pick-unit size: the last seven characters of the level code as a number."""
     return parse_decimal(F.substring(_col(level_code), -7, 7))

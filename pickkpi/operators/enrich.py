@@ -33,9 +33,7 @@ def add_line_measures(lines: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
 def lookup_join_side(lookup: DataFrame) -> DataFrame:
     """The lookup's join columns as the build side of the route join.
 
-    A lookup from ``validate_route_lookup`` carries a broadcast hint exactly
-    when its counted size is under the limit; otherwise Spark's own size
-    statistics choose between broadcast and shuffle.
+    Spark's size statistics choose between broadcast and shuffle.
     """
     return lookup.select("route_key", "shelf_metres", "route_category")
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pickkpi import schemas
 from pickkpi.config import Scope
 from pickkpi.functions.dates import decode_pick_date, decode_pick_hour, decode_pick_minute, is_full_date_key
-from pickkpi.operators.scope import filter_pick_day, filter_scope
+from pickkpi.operators.scope import confirmed_condition, filter_pick_day, filter_scope
 
 MASTER_VALUE_COLUMNS = ("description", "piece_cm3", "pack_cm3", "pack_size", "order_unit")
 JOIN_KEYS = ("article_id", "company", "corp_group")
@@ -52,9 +52,10 @@ def join_article_master(scoped: DataFrame, article_master: DataFrame) -> DataFra
     return scoped.join(article_master, list(JOIN_KEYS), "left")
 
 
-def log_line_projection(scoped: DataFrame) -> DataFrame:
+def log_line_projection(scoped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 16 log-side report columns, with decoded date, hour and minute."""
     return scoped.select(
+        *keep,
         decode_pick_date("date_key").alias("pick_date"),
         decode_pick_hour("time_key").alias("pick_hour"),
         decode_pick_minute("time_key").alias("pick_minute"),
@@ -97,3 +98,17 @@ def extract_pick_lines(pick_log: DataFrame, article_master: DataFrame, scope: Sc
     log_lines = log_line_projection(scoped_log(pick_log, scope, report_dates)).distinct()
     master = master_projection(article_master, scope).drop("_master_copies")
     return _finish(log_lines.join(master, "article_id", "left"))
+
+
+def extract_site_lines(pick_log: DataFrame, article_master: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """The pick lines of every company, group and site, by the status and zone rules of ``scope``.
+
+    Adds ``company`` and ``corp_group`` to the report columns. Lines of two
+    sites never count as copies of each other, and an article's values come
+    from the row's own company and group.
+    """
+    rows = pick_log.where(confirmed_condition(scope)).where(is_full_date_key("date_key"))
+    rows = rows.where("company is not null and corp_group is not null and site is not null")
+    log_lines = log_line_projection(rows, keep=("company", "corp_group")).distinct()
+    master = article_master.select(*JOIN_KEYS, *MASTER_VALUE_COLUMNS).distinct()
+    return _finish(log_lines.join(master, list(JOIN_KEYS), "left"), keep=("company", "corp_group"))

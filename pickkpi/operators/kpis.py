@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from pickkpi import schemas
 from pickkpi.config import DEFAULT_CONFIG, ReportConfig
-from pickkpi.functions.measures import round_half_even, safe_ratio
+from pickkpi.functions.measures import exact_sum, round_half_even, safe_ratio
 
 # Size of the distinct-count sketches: 2**15 buckets give a relative standard
 # error of about 0.6%, so estimates stay well inside 3% of the exact count.
@@ -51,9 +51,10 @@ def kpi_inputs(config: ReportConfig = DEFAULT_CONFIG, approx: bool = False, hour
     """The aggregates every KPI is a ratio of."""
     aggs = [
         F.count(F.lit(1)).alias("line_count"),
-        F.avg("volume_l").alias("volume_per_line"),
-        F.avg("picks").alias("picks_per_line"),
-        F.sum("volume_l").alias("_volume_sum"),
+        F.count("volume_l").alias("_volume_lines"),
+        exact_sum("volume_l").alias("_volume_sum"),
+        F.count("picks").alias("_pick_lines"),
+        exact_sum("picks").alias("_pick_sum"),
         _distinct(F.col("container_id"), approx).alias("_containers"),
         _distinct(F.col("stop_id"), approx).alias("_stops"),
         _distinct(F.when(F.col("volume_l").isNotNull(), F.col("container_id")), approx).alias("_volume_containers"),
@@ -75,8 +76,8 @@ def _kpi_columns(config: ReportConfig, hourly: bool) -> dict[str, Column]:
     volume_per_container = safe_ratio("_volume_sum", "_volume_containers")
     cols = {
         "line_count": F.col("line_count"),
-        "volume_per_line": F.col("volume_per_line"),
-        "picks_per_line": F.col("picks_per_line"),
+        "volume_per_line": safe_ratio("_volume_sum", "_volume_lines"),
+        "picks_per_line": safe_ratio("_pick_sum", "_pick_lines"),
         "lines_per_container": safe_ratio("line_count", "_containers"),
         "lines_per_pick_list": safe_ratio("line_count", "_pick_lists") if hourly else None,
         "lines_per_stop": safe_ratio("line_count", "_stops"),
@@ -126,6 +127,14 @@ def daily_kpis(lines: DataFrame, report_dates: ReportDates = None, config: Repor
     )
 
 
+def site_kpis_daily(lines: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row of the eight daily KPIs per company, group, site and pick date."""
+    keys = ["company", "corp_group", "site", "pick_date"]
+    kpis = _kpi_columns(config, hourly=False)
+    return lines.groupBy(*keys).agg(*kpi_inputs(config)).select(
+        *keys, *[kpis[k].cast("long" if k == "line_count" else "double").alias(k) for k in schemas.DAILY_KPIS])
+
+
 def unpivot_daily(wide: DataFrame) -> DataFrame:
     """Eight ``(ordinal, metric, value)`` rows per day in report order; NULL values stay."""
     args = ", ".join(f"{i}, '{k}', CAST({k} AS DOUBLE)" for i, k in enumerate(schemas.DAILY_KPIS, start=1))
@@ -143,17 +152,6 @@ def _hourly_aggregate(lines: DataFrame, config: ReportConfig, approx: bool) -> D
     return lines.groupBy("pick_date", "pick_hour").agg(*kpi_inputs(config, approx, hourly=True))
 
 
-def _hourly_kpis(agg: DataFrame, config: ReportConfig) -> DataFrame:
-    kpis = _kpi_columns(config, hourly=True)
-    in_hours = agg.where(F.col("pick_hour").between(config.first_hour, config.last_hour))
-    return in_hours.select("pick_date", "pick_hour", *[kpis[k].cast("double").alias(k) for k in schemas.HOURLY_KPIS])
-
-
-def hourly_kpis_raw(lines: DataFrame, config: ReportConfig = DEFAULT_CONFIG, approx: bool = False) -> DataFrame:
-    """Unrounded KPIs per (day, hour) for the hours of the matrix."""
-    return _hourly_kpis(_hourly_aggregate(lines, config, approx), config)
-
-
 def hourly_matrix(lines: DataFrame, report_dates: ReportDates = None, config: ReportConfig = DEFAULT_CONFIG,
                   approx: bool = False) -> DataFrame:
     """Rounded hourly KPIs, hours ``first_hour``..``last_hour`` of every report day.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickkpi.config import Scope
+from pickkpi.functions.dates import is_full_date_key
 from pickkpi.functions.measures import level_value, route_key
 from pickkpi.operators.enrich import lookup_join_side
 
@@ -44,3 +45,32 @@ def article_master_conflicts(article_master: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("master_rows"), F.count_distinct("pack_size").alias("pack_sizes"))
         .where(F.col("master_rows") > 1)
     )
+
+
+#: One to six digits that, padded to six, are a time of day.
+TIME_KEY = r"^[0-9]{1,6}\z"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+
+
+def row_faults(scoped: DataFrame, article_master: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``faults`` to every raw row: what keeps it from counting in full, comma-separated, or ``''``.
+
+    In this order: date, time, quantity, level, article (no master record
+    under the row's company and group) and route (prefix not in the lookup). A
+    missing value is a fault.
+    """
+    keys = ["article_id", "company", "corp_group"]
+    known_articles = article_master.select(*keys).distinct().withColumn("_article", F.lit(True))
+    known_routes = lookup.select("route_key").distinct().withColumn("_route", F.lit(True))
+    joined = scoped.withColumn("route_key", route_key("route")).join(known_articles, keys, "left").join(known_routes, "route_key", "left")
+    time = F.col("time_key").rlike(TIME_KEY) & F.lpad("time_key", 6, "0").rlike(TIME_OF_DAY)
+    fine = {
+        "date": is_full_date_key("date_key") & (F.length("date_key") == 8),
+        "time": time,
+        "quantity": F.col("quantity").isNotNull(),
+        "level": level_value("level_code").isNotNull(),
+        "article": F.col("_article"),
+        "route": F.col("_route"),
+    }
+    faults = F.concat_ws(",", *[F.when(~F.coalesce(ok, F.lit(False)), name) for name, ok in fine.items()])
+    return joined.select(*scoped.columns, faults.alias("faults"))

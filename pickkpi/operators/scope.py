@@ -26,7 +26,14 @@ def scope_condition(scope: Scope = Scope()) -> Column:
         (F.col("company") == scope.company)
         & (F.col("corp_group") == scope.corp_group)
         & (F.col("site") == scope.site)
-        & (F.col("status") == scope.status)
+        & confirmed_condition(scope)
+    )
+
+
+def confirmed_condition(scope: Scope = Scope()) -> Column:
+    """Confirmed status and a zone that is not excluded, at any site."""
+    return (
+        (F.col("status") == scope.status)
         & F.col("storage_zone").isNotNull()
         & ~F.col("storage_zone").startswith(scope.excluded_zone_prefix)
     )

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pickkpi.operators import comparison, history, kpis, runs
+from pickkpi.operators import comparison, history, kpis, quality, runs
+from pickkpi.operators.scope import filter_scope
 from pickkpi.plans.snapshot import Snapshot
 from pickkpi.session import checkpoint_root, new_work_dir
 from pickkpi.sources import bundle
@@ -37,6 +38,12 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("completed_at", T.TimestampType()),
 ])
 
+REPAIRS_SCHEMA = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("last_run_at", T.TimestampType()),
+    T.StructField("late_rows", T.LongType()),
+])
+
 BUNDLE_TABLES = ("detail", "summary", "hourly", "comparison")
 
 
@@ -48,11 +55,12 @@ class RunFolders:
     reports: str
     ledger: str
     staging: str
+    repairs: str
 
     @classmethod
     def under(cls, root: str) -> "RunFolders":
         root = root.rstrip("/")
-        return cls(f"{root}/history", f"{root}/reports", f"{root}/ledger", f"{root}/staging")
+        return cls(f"{root}/history", f"{root}/reports", f"{root}/ledger", f"{root}/staging", f"{root}/repairs")
 
 
 def _folders(spark: SparkSession, label: str, root: str | None) -> RunFolders:
@@ -60,15 +68,24 @@ def _folders(spark: SparkSession, label: str, root: str | None) -> RunFolders:
     return RunFolders.under(root or new_work_dir(spark, label))
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return _read_or_empty(spark, path, LEDGER_SCHEMA)
+
+
+def read_repairs(spark: SparkSession, path: str) -> DataFrame:
+    """The stale days recomputed so far, with the late rows that were known then."""
+    return _read_or_empty(spark, path, REPAIRS_SCHEMA)
+
+
 def open_store(snap: Snapshot, path: str) -> HistoryStore:
     """The history store at ``path``; a new store starts from the snapshot's history."""
     store = HistoryStore(snap.spark, path)
@@ -178,6 +195,44 @@ def daily_report(spark: SparkSession, tables_dir: str, root: str | None = None,
     return final_history(spark, folders)
 
 
+def single_day_report(spark: SparkSession, tables_dir: str, report_date: dt.date = dt.date(2025, 1, 15),
+                      root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Report one chosen day, and return its figures as (section, metric, value).
+
+    Writes the day's delivery folder, then replaces the day's hourly rows in
+    the history. The log scan reads that day only. A day can be reported
+    again; its figures stay the same, as only earlier days enter them.
+    """
+    snap = Snapshot(spark, tables_dir)
+    folders = _folders(spark, "single-day", root)
+    day = kpis.report_date_frame(spark, [report_date]).withColumn("last_run_at", F.current_timestamp())
+    store = open_store(snap, folders.history)
+    tables = build_days(snap, day.checkpoint(eager=True), [report_date], store.read(), folders.staging)
+    write_bundles(tables, folders.reports, [report_date], fmt)
+    write_history(store, tables)
+    hour = F.concat(F.lit("hourly_"), F.col("hour_from").cast("string"))
+    hourly = history.unpivot_hourly(tables.hourly.withColumn("section", hour), "value", ("section",))
+    columns = [c for b in comparison.BASELINES for c in (b, f"{b}_delta")]
+    compared = tables.comparison.unpivot("metric", columns, "section", "value").select("section", "metric", "value")
+    return tables.summary.select(F.lit("summary").alias("section"), "metric", "value").unionByName(hourly).unionByName(compared)
+
+
+def pick_log_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the reported rows of the log as clean and quarantined ones; returns the faults of the latter.
+
+    Both are folders of one table, ``state=clean`` and ``state=quarantined``,
+    written in one pass over the log.
+    """
+    snap = Snapshot(spark, tables_dir)
+    path = f"{_folders(spark, 'quarantine', root).staging}/checked"
+    checked = quality.row_faults(filter_scope(snap.pick_log, snap.config.scope), snap.article_master, snap.route_lookup)
+    state = F.when(F.col("faults") == "", "clean").otherwise("quarantined")
+    written = checked.withColumn("state", state).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    written.partitionBy("state").parquet(path)
+    stored = spark.read.schema(T.StructType([*checked.schema.fields, T.StructField("state", T.StringType())])).parquet(path)
+    return stored.where(F.col("state") == "quarantined").select("pick_id", "date_key", "faults")
+
+
 def report_rerun_after_stop(spark: SparkSession, tables_dir: str, stop_run_id: int | None = None,
                             root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """The scheduled job stopped between one run's report and its history write, then restarted.
@@ -227,13 +282,16 @@ def run_comparisons(spark: SparkSession, tables_dir: str) -> DataFrame:
     writing anything: history upserted with every business date's hourly rows,
     each date looking only at history dated before it.
     """
+    checkpoint_root(spark)
     snap = Snapshot(spark, tables_dir)
     days = runs.report_days(snap.report_runs)
     lines = snap.enriched(days)
-    summary = kpis.daily_summary(lines, days, snap.config)
+    # A few rows a day each, read several times below; computed from the log once.
+    summary = kpis.daily_summary(lines, days, snap.config).checkpoint(eager=True)
     stamped = kpis.hourly_matrix(lines, days, snap.config).join(
         days.select(F.col("report_date").alias("pick_date"), "last_run_at"), "pick_date")
-    merged = history.upsert(snap.kpi_history, history.with_written_at(stamped, F.col("last_run_at")))
+    new_rows = history.with_written_at(stamped, F.col("last_run_at")).checkpoint(eager=True)
+    merged = history.upsert(snap.kpi_history, new_rows)
     return comparison.period_comparison(summary, merged, snap.config)
 
 
@@ -283,15 +341,18 @@ def hourly_matrix_rerun(spark: SparkSession, tables_dir: str, root: str | None =
     its stored hourly rows miss them. This job recomputes those days from the
     whole log as it is now, replaces their rows in the store (only the years
     they fall in are rewritten) and returns the stale days' rows as stored.
-    Running it again writes the same values.
+    Running it again on the same ``root`` recomputes only days with new late rows.
     """
     snap = Snapshot(spark, tables_dir)
-    store = open_store(snap, _folders(spark, "stale-rerun", root).history)
-    stale = runs.stale_report_days(snap.report_runs, snap.pick_log, snap.config.scope).select("report_date")
-    stale = stale.checkpoint(eager=True)
+    folders = _folders(spark, "stale-rerun", root)
+    store = open_store(snap, folders.history)
+    found = runs.stale_report_days(snap.report_runs, snap.pick_log, snap.config.scope).checkpoint(eager=True)
+    stale_days = found.select(F.col("report_date").alias("pick_date"))
+    # A repaired day is open again once more late rows arrive or another run reports it.
+    repaired = read_repairs(spark, folders.repairs)
+    stale = found.join(repaired, ["report_date", "last_run_at", "late_rows"], "left_anti").checkpoint(eager=True)
     # At most one row per calendar day: the IN list that prunes the log scan.
-    day_list = [r["report_date"] for r in stale.collect()]
-    stale_days = stale.select(F.col("report_date").alias("pick_date"))
+    day_list = [r["report_date"] for r in stale.select("report_date").collect()]
     if day_list:
         hourly = kpis.hourly_matrix(snap.enriched(day_list), stale, snap.config)
         new_rows = history.with_written_at(hourly, F.current_timestamp()).checkpoint(eager=True)
@@ -299,6 +360,7 @@ def hourly_matrix_rerun(spark: SparkSession, tables_dir: str, root: str | None =
         touched = new_rows.select(F.year("pick_date").alias(YEAR_COLUMN)).distinct()
         store.replace_years(merged.withColumn(YEAR_COLUMN, F.year("pick_date")).join(
             touched, YEAR_COLUMN, "left_semi").drop(YEAR_COLUMN))
+        stale.write.mode("append").parquet(folders.repairs)
     stored = history.dedup_latest(store.read())
     return stored.join(stale_days, "pick_date", "left_semi").select(*history.HISTORY_COLUMNS)
 

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickkpi.functions import measures as M
 from pickkpi.functions import dates as D
-from pickkpi.operators import comparison, history, kpis, quality, runs
+from pickkpi.operators import comparison, history, kpis, quality, runs, storage_planning
 from pickkpi.operators.enrich import add_line_measures
 from pickkpi.operators.enrich import join_route_lookup as _join_route
-from pickkpi.operators.extract import counted_pick_lines, join_article_master as _join_master
+from pickkpi.operators.extract import counted_pick_lines, extract_site_lines, join_article_master as _join_master
 from pickkpi.operators.scope import filter_pick_day as _filter_pick_day
 from pickkpi.operators.scope import filter_scope as _filter_scope
 from pickkpi.plans.snapshot import Snapshot
+from pickkpi.session import checkpoint_root
 from pickkpi.sources import pick_log as pick_log_source
 from pickkpi.sources import tables
 from pickkpi.sources.route_lookup import read_route_lookup
@@ -241,6 +244,28 @@ def route_metres_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.route_metres_daily(Snapshot(spark, tables_dir).enriched())
 
 
+def site_kpis_daily(spark: SparkSession, tables_dir: str, scopes: Iterable[tuple[str, str, str]] | None = None) -> DataFrame:
+    """The daily KPIs of every company, group and site, or of the given combinations of them."""
+    snap = Snapshot(spark, tables_dir)
+    log = snap.pick_log
+    if scopes is not None:
+        one_of = [(F.col("company") == c) & (F.col("corp_group") == g) & (F.col("site") == s) for c, g, s in scopes]
+        log = log.where(reduce(or_, one_of, F.lit(False)))
+    lines = extract_site_lines(log, snap.article_master, snap.config.scope)
+    return kpis.site_kpis_daily(add_line_measures(lines, snap.config), snap.config)
+
+
+def article_abc(spark: SparkSession, tables_dir: str, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Articles in classes A, B and C by how often they are picked, with their main zone."""
+    return storage_planning.article_abc(_measured_lines(spark, tables_dir), a_share, b_share)
+
+
+def workload_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:
+    """Expected and actual pick lines of every hour of the four weeks from ``first_day``."""
+    checkpoint_root(spark)
+    return storage_planning.workload_forecast(Snapshot(spark, tables_dir).lines(), first_day)
+
+
 # History ----------------------------------------------------------------------
 
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +299,9 @@ def period_comparison(spark: SparkSession, tables_dir: str, report_dates: Dates
     """Each report day against previous day, MTD, YTD and prior YTD of stored history."""
     report_dates = _as_list(report_dates)
     snap = Snapshot(spark, tables_dir)
-    summary = kpis.daily_summary(snap.enriched(report_dates), report_dates, snap.config)
+    checkpoint_root(spark)
+    # Eight rows a day that the comparison reads twice; computed from the log once.
+    summary = kpis.daily_summary(snap.enriched(report_dates), report_dates, snap.config).checkpoint(eager=True)
     return comparison.period_comparison(summary, snap.kpi_history, snap.config)
 
 

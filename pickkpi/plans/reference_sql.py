@@ -371,6 +371,44 @@ SELECT pick_date, area, route_category, count(*) AS routes, sum(n) AS line_count
   CAST(sum(metres) AS DOUBLE) / NULLIF(sum(n) FILTER (WHERE metres IS NOT NULL), 0) AS metres_per_line
 FROM per_route GROUP BY pick_date, area, route_category"""
 
+ARTICLE_ABC_SQL = WITH_ENRICHED + """,
+zones AS (
+  SELECT article_id, storage_zone, count(*) AS n FROM enriched WHERE article_id <> '' GROUP BY ALL
+),
+main_zones AS (
+  SELECT article_id, storage_zone AS main_zone FROM zones
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY n DESC, storage_zone) = 1
+),
+articles AS (
+  SELECT article_id, count(*) AS line_count, coalesce(sum(picks), 0) AS total_picks,
+    coalesce(sum(volume_l), 0) AS total_volume_l
+  FROM enriched WHERE article_id <> '' GROUP BY article_id
+),
+shares AS (
+  SELECT a.*, coalesce((SELECT sum(b.line_count) FROM articles b WHERE b.line_count > a.line_count), 0)
+    / CAST((SELECT sum(line_count) FROM articles) AS DOUBLE) AS share_before
+  FROM articles a
+)
+SELECT article_id, line_count, total_picks, total_volume_l, main_zone, share_before,
+  CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM shares JOIN main_zones USING (article_id)"""
+
+PICK_LOG_QUARANTINE_SQL = "WITH " + SCOPED + r""",
+checked AS (
+  SELECT pick_id, date_key, concat_ws(',',
+    CASE WHEN NOT coalesce(regexp_full_match(date_key, '[0-9]{8}') AND try_strptime(date_key, '%Y%m%d') IS NOT NULL, false)
+         THEN 'date' END,
+    CASE WHEN NOT coalesce(regexp_full_match(time_key, '[0-9]{1,6}')
+           AND regexp_full_match(lpad(time_key, 6, '0'), '([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]'), false) THEN 'time' END,
+    CASE WHEN quantity IS NULL THEN 'quantity' END,
+    CASE WHEN NOT coalesce(regexp_full_match(right(level_code, 7), '[+-]?[0-9]+([.][0-9]+)?'), false) THEN 'level' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM article_master m WHERE m.article_id = scoped.article_id
+           AND m.company = scoped.company AND m.corp_group = scoped.corp_group) THEN 'article' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM route_lookup r WHERE r.route_key = left(scoped.route, 2)) THEN 'route' END) AS faults
+  FROM scoped
+)
+SELECT pick_id, date_key, faults FROM checked WHERE faults <> ''"""
+
 # History ----------------------------------------------------------------------
 
 HISTORY_AS_STORED_SQL = f"SELECT {HISTORY_COLUMNS} FROM kpi_history"

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickkpi import schemas
-from pickkpi.config import DEFAULT_CONFIG
 
 # A number as a text file writes it: optional sign, digits with an optional
 # fraction, optional exponent.
@@ -34,7 +33,7 @@ def parse_number(text: Column) -> Column:
 
 
 def empty_lookup(spark: SparkSession) -> DataFrame:
-    return F.broadcast(spark.createDataFrame([], schemas.ROUTE_LOOKUP))
+    return spark.createDataFrame([], schemas.ROUTE_LOOKUP)
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -63,13 +62,11 @@ def read_route_lookup(spark: SparkSession, path: str | None, fmt: str | None = N
     return validate_route_lookup(raw)
 
 
-def validate_route_lookup(raw: DataFrame, max_broadcast_rows: int = DEFAULT_CONFIG.lookup_broadcast_rows) -> DataFrame:
+def validate_route_lookup(raw: DataFrame) -> DataFrame:
     """Check the columns by name, type them and reject repeated keys.
 
     The check is one small aggregate over the lookup that runs as soon as the
-    lookup is loaded, before any pick line is read. Its row count also
-    decides the join: a lookup of at most ``max_broadcast_rows`` rows comes
-    back hinted for broadcast, a larger one is joined by shuffle.
+    lookup is loaded, before any pick line is read.
     """
     missing = sorted(set(REQUIRED) - set(raw.columns))
     if missing:
@@ -89,5 +86,4 @@ def validate_route_lookup(raw: DataFrame, max_broadcast_rows: int = DEFAULT_CONF
         repeated = typed.groupBy("route_key").count().where(F.col("count") > 1).limit(5).collect()
         shown = ", ".join("NULL" if r["route_key"] is None else repr(r["route_key"]) for r in repeated)
         raise RouteLookupError(f"Route lookup has repeated route_key values: {shown}")
-    # The check above counted the rows, so the broadcast decision costs nothing more.
-    return F.broadcast(typed) if rows <= max_broadcast_rows else typed
+    return typed

@@ -41,6 +41,8 @@ CASES = {
     "container_volumes": (q.container_volumes, sql.CONTAINER_VOLUMES_SQL),
     "route_category_shares": (q.route_category_shares, sql.ROUTE_CATEGORY_SHARES_SQL),
     "route_metres_daily": (q.route_metres_daily, sql.ROUTE_METRES_DAILY_SQL),
+    "article_abc": (q.article_abc, sql.ARTICLE_ABC_SQL),
+    "pick_log_quarantine": (daily_run.pick_log_quarantine, sql.PICK_LOG_QUARANTINE_SQL),
     "history_dedup": (q.history_dedup, sql.HISTORY_DEDUP_SQL),
     "source_history": (q.source_history, sql.HISTORY_AS_STORED_SQL),
     "history_daily": (q.history_daily, sql.HISTORY_DAILY_SQL),
@@ -81,7 +83,7 @@ def test_approximate_counts_within_three_percent(spark, small_dir, name):
     check(spark, small_dir, job, statement, loose)
 
 
-ODD = ("pick_lines_extract", "distinct_pick_lines", "pick_lines_enrich", "daily_summary", "hourly_matrix",
+ODD = ("article_abc", "pick_log_quarantine", "pick_lines_extract", "distinct_pick_lines", "pick_lines_enrich", "daily_summary", "hourly_matrix",
        "history_dedup", "period_comparison", "stale_report_days", "unmatched_routes", "decode_pick_time",
        "route_metres_daily")
 

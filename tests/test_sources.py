@@ -135,17 +135,19 @@ def test_lookup_single_null_key_passes_and_two_fail(spark):
         validate_route_lookup(two)
 
 
-def test_lookup_over_the_row_limit_is_joined_by_shuffle(spark):
+def test_lookup_over_the_broadcast_threshold_is_joined_by_shuffle(spark, tmp_path):
+    raw = spark.createDataFrame([("01", 1.0), ("02", 2.0)], "route_key string, shelf_metres double")
+    raw.write.parquet(str(tmp_path / "lookup"))
+    lookup = validate_route_lookup(spark.read.parquet(str(tmp_path / "lookup")))
+    small = enrich_pick_lines(lines_frame(spark), lookup)
+    assert "BroadcastHashJoin" in plan_text(small)
+    rows = sorted(small.collect())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        raw = spark.createDataFrame([("01", 1.0), ("02", 2.0)], "route_key string, shelf_metres double")
-        lines = lines_frame(spark)
-        small = enrich_pick_lines(lines, validate_route_lookup(raw, max_broadcast_rows=2))
-        large = enrich_pick_lines(lines, validate_route_lookup(raw, max_broadcast_rows=1))
-        assert "BroadcastHashJoin" in plan_text(small)
+        large = enrich_pick_lines(lines_frame(spark), lookup)
         assert "BroadcastHashJoin" not in plan_text(large)
-        assert sorted(small.collect()) == sorted(large.collect())
+        assert sorted(large.collect()) == rows
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
