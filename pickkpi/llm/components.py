@@ -21,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("root").alias("near"))
         step = labels.join(near, labels["node"] == near["a"]).select("node", "root", F.least("root", "near").alias("new"))
-        step = stored(step, "labels-step")
-        if step.where("new < root").isEmpty():
-            return labels
         up = step.select(F.col("node").alias("up"), F.col("new").alias("newer"))
-        labels = stored(step.join(up, step["new"] == up["up"]).select("node", F.col("newer").alias("root")), "labels")
+        moved = stored(step.join(up, step["new"] == up["up"]).select("node", F.col("newer").alias("root"), (F.col("new") < F.col("root")).alias("moved")), "labels")
+        labels = moved.select("node", "root")
+        if moved.where("moved").isEmpty():
+            return labels

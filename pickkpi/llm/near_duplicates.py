@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickkpi.llm.components import connected_components
@@ -27,8 +27,10 @@ SIMILARITY = 0.8
 #: Keys of a document, and shingles in each. Two documents at 0.8 share no key with a chance of one in a million.
 KEYS, IN_KEY = 20, 3
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, KEYS, dtype=np.uint64)
-#: Hubs that each bucket is compared with, for single keys and again for pairs of keys.
-ROUNDS = 2
+#: Rows of a bucket that all others there are compared with.
+HUBS = 8
+#: Shingles given to Spark at a time.
+SHINGLE_ROWS = 1 << 16
 #: Bytes of words: ASCII letters and digits, and all that UTF-8 uses beyond ASCII.
 IN_WORD = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
 
@@ -124,56 +126,103 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def classes_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The class of every document with a near duplicate: ``node`` and ``root``.
 
-    Documents that share a key are a bucket. Where a passage common to many
-    documents fills a bucket, its documents are dealt anew by pairs of keys,
-    which brings those together that share more than the passage.
+    Documents that share a key are a bucket. One comparison for each document
+    of a bucket joins large groups of copies. What is then left of a bucket is
+    compared pair by pair if it is little. Where a passage common to many
+    unlike documents fills a bucket, they are dealt anew by their rarest
+    shingles, which loses no pair at the threshold. Buckets that are crowded
+    even then are compared with their most typical documents, some more in
+    every round, until a round finds no link.
     """
     labels = sketches.select(F.col("row").alias("node"), F.col("row").alias("root")).limit(0)
-    spread = sketches.select("row", "n", F.explode("keys").alias("key"))
-    labels, still_open = _link_buckets(spread, labels, texts)
-    if still_open is not None:
-        at = F.sequence(F.lit(0), F.lit(KEYS - 1))
-        pairs = [F.transform(at, lambda i, s=s: F.xxhash64(F.lit(s), F.get("keys", i), F.get("keys", (i + s) % KEYS))) for s in (1, 2, 3)]
-        rows = sketches.join(stored(still_open.select("row").distinct(), "near-rest"), "row", "left_semi")
-        labels, _ = _link_buckets(rows.select("row", "n", F.explode(F.concat(*pairs)).alias("key")), labels, texts)
+    buckets = _shared(sketches.select("row", "n", F.lit(0).alias("alone"), F.explode("keys").alias("key")))
+    labels, _ = _link(_open(buckets, labels), labels, texts, 1)
+    left = _open(buckets, labels)
+    crowded = stored(left.where(F.col("others") > HUBS).select("row").distinct(), "near-crowded")
+    labels, _ = _link(left.where(F.col("others") <= HUBS), labels, texts, HUBS)
+    if crowded.isEmpty():
+        return labels
+    buckets = _shared(rarest_shingles(texts.join(crowded, "row", "left_semi")))
+    while not (left := _open(buckets, labels)).isEmpty():
+        before = labels
+        labels, hubs = _link(left, labels, texts, HUBS)
+        if labels is before:
+            break
+        done = hubs.select("key", F.col("hub").alias("row"))
+        buckets = stored(left.select(*buckets.columns).join(done, ["key", "row"], "left_anti"), "near-buckets")
     return labels
 
 
-def _link_buckets(spread: DataFrame, labels: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Join the classes that meet in a bucket; returns the labels, and the buckets that keep several classes.
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """The shingles of each text that a near duplicate must share one of: ``row``, ``n``, ``alone`` and ``key``.
 
-    In every round all documents of a bucket that are of other classes are
-    compared with one of them, the hub, taken from the smallest class there.
-    The hub is then done with the bucket. The rounds are few, so comparisons
-    grow with the documents and not with their pairs; two documents that no
-    hub links meet again in the other buckets they share.
+    A near duplicate has at least 0.8 of a text's shingles. With all shingles
+    in one order, the rarest first, the two share one of the first fifth of
+    both. Shingles of a single text come first; ``alone`` counts them.
     """
+    spread = stored(texts.select("row", "text").mapInPandas(_spread_shingles, "row long, n int, key long"), "near-shingles")
+    times = stored(spread.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "near-times")
+    from_last = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("times"), F.desc("key")))
+    alone = (F.col("n") - F.count("*").over(Window.partitionBy("row"))).cast("int")
+    ranked = spread.join(times, "key").withColumns({"from_last": from_last, "alone": alone})
+    return ranked.where(F.col("from_last") >= SIMILARITY * F.col("n") - 1e-6).select("row", "n", "alone", "key")
+
+
+def _spread_shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for df in frames:
+        held, size = [], 0
+        for row, text in zip(df["row"], df["text"], strict=True):
+            runs = shingles(text)
+            held.append(pd.DataFrame({"row": row, "n": len(runs), "key": runs.view(np.int64)}))
+            size += len(runs)
+            if size > SHINGLE_ROWS:
+                yield pd.concat(held)
+                held, size = [], 0
+        if held:
+            yield pd.concat(held)
+
+
+def _shared(spread: DataFrame) -> DataFrame:
+    """The rows of ``spread`` whose key another row has."""
     shared = spread.groupBy("key").count().where("count > 1").select("key")
-    bucket = stored(spread.join(stored(shared, "near-keys"), "key"), "near-buckets")
+    return stored(spread.join(stored(shared, "near-keys"), "key"), "near-buckets")
+
+
+def _open(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The buckets that hold several classes, with the class ``cls`` of each row.
+
+    ``size`` counts the rows of the class in the bucket, and ``others`` the
+    rows there that are not of its largest class.
+    """
+    labelled = buckets.join(labels, buckets["row"] == labels["node"], "left").select(
+        "key", "row", "n", "alone", F.coalesce("root", "row").alias("cls")
+    )
+    held = labelled.groupBy("key", "cls").agg(F.count("*").alias("size"))
+    several = held.groupBy("key").agg((F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+    sizes = stored(held.join(several, "key"), "near-sizes")
+    return stored(labelled.join(sizes, ["key", "cls"]), "near-open")
+
+
+def _link(left: DataFrame, labels: DataFrame, texts: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+    """Compare all rows of a bucket with ``hubs`` of them, and join the classes that meet.
+
+    Hubs come from the smallest classes, which settles a bucket with few
+    others; in a crowded one, those with the fewest shingles of their own.
+    Returns the new labels and the hubs, which are done with their buckets.
+    """
+    first = F.when(F.col("others") > hubs, F.col("alone")).otherwise(F.col("size"))
+    order = Window.partitionBy("key").orderBy(first, "row")
+    chosen = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
+    chosen = stored(chosen.select("key", F.col("row").alias("hub"), F.col("n").alias("hub_n"), F.col("cls").alias("hub_cls")), "near-hubs")
     # Both texts need enough shingles for the threshold.
     fits = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
-    for _ in range(ROUNDS):
-        labelled = bucket.join(labels, bucket["row"] == labels["node"], "left").select(
-            "key", "row", "n", F.coalesce("root", "row").alias("cls")
-        )
-        held = labelled.groupBy("key", "cls").agg(F.count("*").alias("size"), F.min(F.struct("row", "n")).alias("one"))
-        hubs = held.groupBy("key").agg(F.count("*").alias("classes"), F.min(F.struct("size", "one", "cls")).alias("hub"))
-        hubs = hubs.where("classes > 1").select(
-            "key", F.col("hub.one.row").alias("hub"), F.col("hub.one.n").alias("hub_n"), F.col("hub.cls").alias("hub_cls")
-        )
-        hubs = stored(hubs, "near-hubs")
-        if hubs.isEmpty():
-            return labels, None
-        bucket = stored(labelled.join(hubs, "key"), "near-open")
-        pairs = bucket.where("cls != hub_cls").where(fits).select(F.col("row").alias("a"), F.col("hub").alias("b"))
-        links = verified(pairs.distinct(), texts)
-        bucket = bucket.where("row != hub").select("key", "row", "n")
-        if links.isEmpty():
-            return labels, bucket
-        # Earlier classes stay linked through their roots.
-        earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-        labels = connected_components(links.unionByName(earlier))
-    return labels, bucket
+    pairs = left.join(chosen, "key").where("cls != hub_cls").where(fits)
+    links = verified(pairs.select(F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")).distinct(), texts)
+    if links.isEmpty():
+        return labels, chosen
+    # Earlier classes stay linked through their roots.
+    earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected_components(links.unionByName(earlier)), chosen
 
 
 def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -76,3 +76,14 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(20, 40)] + [(3, 7), (1, 1)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == groups(links, {n for x in links for n in x})
+
+
+def test_near_duplicates_share_one_of_their_rarest_shingles(spark):
+    rng = random.Random(3)
+    texts = [varied(f"{prose(1, 80)} {prose(2 + i % 9, 30)}", rng, rng.randint(0, 4)) for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    held = {}
+    for r in nd.rarest_shingles(rows).collect():
+        held.setdefault(r.row, set()).add(r.key)
+    alike = [(i, j) for i, j in combinations(range(60), 2) if plain_similarity(texts[i], texts[j]) >= nd.SIMILARITY]
+    assert len(alike) > 30 and all(held[i] & held[j] for i, j in alike)
