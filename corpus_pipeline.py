@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pickkpi.llm import decontamination, language, near_duplicates, packing, queries, repeats
 from pickkpi.llm.storage import stored
 
+#: Words from which a repeated passage is cut, and bytes that so many short words have at least.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 150
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no recognisable language, such as those without a letter."""
@@ -26,7 +29,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that the corpus repeats out of the texts; a text that has none stays as it is."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, words=PASSAGE_WORDS)
     text = F.when(F.col("n_removed") > 0, repeats.as_text(F.col("kept"))).otherwise(F.col("text"))
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pickkpi.llm.fingerprints import Prefixes, mixed
 from pickkpi.llm.storage import stored
 
+#: Bytes of a passage that is removed however few words it has.
+SIZE = 400
 #: Positions handled at a time, which bounds the memory that a very long text takes.
 SEGMENT = 1 << 19
 #: Positions that one row of the second sort stands for.
@@ -180,10 +182,12 @@ def covered(starts: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[int
     return list(zip(begin[first].tolist(), end[np.append(first[1:], len(end)) - 1].tolist(), strict=True))
 
 
-def remove_repeats(docs: DataFrame, size: int = 400, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = SIZE, text_col: str = "text", words: int = 0) -> DataFrame:
     """Remove every byte of a text that a passage of ``size`` bytes covers which also starts elsewhere.
 
     "Elsewhere" is any other position of any text, the same text included.
+    With a smaller ``size``, ``words`` spares the ranges that have both fewer
+    words and fewer than 400 bytes.
     Texts are judged as they come in, so all copies of a passage go. Returns
     all rows and columns, and ``kept`` (the remaining UTF-8 bytes, which may
     end inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``
@@ -201,6 +205,7 @@ def remove_repeats(docs: DataFrame, size: int = 400, text_col: str = "text") ->
         for t, s, n in zip(text, starts, counts, strict=True):
             data = (t or "").encode()
             ranges = [] if s is None else covered(np.asarray(s, np.int64), np.asarray(n, np.int64), size)
+            ranges = [(a, b) for a, b in ranges if not words or b - a >= SIZE or len(data[a:b].split()) >= words]
             ends = [0, *(end for _, end in ranges)]
             out.append((b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in ranges), len(data)], strict=True)), len(ranges)))
         return pd.DataFrame(out, columns=["kept", "n_spans"])

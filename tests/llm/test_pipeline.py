@@ -11,6 +11,9 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     passage, item = prose(900, 90), prose(901, 30)
     texts = [prose(i, 80) for i in range(6)] + [prose(0, 80), "1234 !!", None, f"{prose(20, 60)} {item}"]
     texts += [f"{prose(30, 60)} {passage}", f"{passage} {prose(31, 60)}"]
+    # A passage of 51 words is cut; one of 35 stays.
+    for seed, n in ((910, 51), (920, 35)):
+        texts += [f"{prose(seed + 1, 60)} {prose(seed, n)}", f"{prose(seed, n)} {prose(seed + 2, 60)}"]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
@@ -19,10 +22,10 @@ def test_each_stage_takes_effect(spark, scratch_dir):
         now = corpus_pipeline.stored(stage(spark, now, scratch_dir), "case")
         assert now.columns == docs.columns
         kept[name] = {r.doc_id: r.text for r in now.collect()}
-    assert set(range(12)) - set(kept["language"]) == {7, 8}
+    assert set(range(len(texts))) - set(kept["language"]) == {7, 8}
     assert len(set(kept["language"]) - set(kept["near duplicates"])) == 1
     cut = kept["repeated passages"]
-    assert set(cut) == set(kept["near duplicates"]) and {i for i in cut if cut[i] != texts[i]} == {10, 11}
+    assert set(cut) == set(kept["near duplicates"]) and {i for i in cut if cut[i] != texts[i]} == {10, 11, 12, 13}
     assert set(cut) - set(kept["benchmark passages"]) == {9}
     final = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in final.collect()} == set(kept["benchmark passages"])
