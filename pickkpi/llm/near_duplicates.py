@@ -27,8 +27,12 @@ SIMILARITY = 0.8
 #: Keys of a document, and shingles in each. Two documents at 0.8 share no key with a chance of one in a million.
 KEYS, IN_KEY = 20, 3
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, KEYS, dtype=np.uint64)
+#: Most of all shingles of two near duplicates that only one of the two may have.
+UNSHARED = (1 - SIMILARITY) / (1 + SIMILARITY)
 #: Rows of a bucket that all others there are compared with.
 HUBS = 8
+#: Columns of 64 bits that tell texts apart without reading them.
+MARKS = [f"mark_{i}" for i in range(8)]
 #: Shingles given to Spark at a time.
 SHINGLE_ROWS = 1 << 16
 #: Bytes of words: ASCII letters and digits, and all that UTF-8 uses beyond ASCII.
@@ -81,7 +85,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     it within a band: its places differ by no more than the shingles that may
     be left over.
     """
-    band = (len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY)
+    band = (len(a) + len(b)) * UNSHARED
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     close = np.abs(in_a - in_b) <= band
     chain = in_b[close][np.argsort(in_a[close])]
@@ -132,10 +136,11 @@ def classes_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     unlike documents fills a bucket, they are dealt anew by their rarest
     shingles, which loses no pair at the threshold. Buckets that are crowded
     even then are compared with their most typical documents, some more in
-    every round, until a round finds no link.
+    every round, which joins large groups. Once a round finds no link, all
+    pairs that are left and can reach the threshold are compared.
     """
     labels = sketches.select(F.col("row").alias("node"), F.col("row").alias("root")).limit(0)
-    buckets = _shared(sketches.select("row", "n", F.lit(0).alias("alone"), F.explode("keys").alias("key")))
+    buckets = _shared(sketches.select("row", "n", F.lit(0).alias("alone"), F.lit(0).alias("rarer"), F.explode("keys").alias("key")))
     labels, _ = _link(_open(buckets, labels), labels, texts, 1)
     left = _open(buckets, labels)
     crowded = stored(left.where(F.col("others") > HUBS).select("row").distinct(), "near-crowded")
@@ -146,26 +151,69 @@ def classes_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     while not (left := _open(buckets, labels)).isEmpty():
         before = labels
         labels, hubs = _link(left, labels, texts, HUBS)
+        left = left.join(hubs.select("key", F.col("hub").alias("row")), ["key", "row"], "left_anti")
         if labels is before:
-            break
-        done = hubs.select("key", F.col("hub").alias("row"))
-        buckets = stored(left.select(*buckets.columns).join(done, ["key", "row"], "left_anti"), "near-buckets")
+            return _joined(possible_pairs(left, texts), labels, texts)
+        buckets = stored(left.select(*buckets.columns), "near-buckets")
     return labels
 
 
+def possible_pairs(left: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of a bucket and of different classes that can reach the threshold.
+
+    Two near duplicates meet in the bucket of the rarest shingle they share,
+    so neither has the rarer ones of the other. Their marks differ in no more
+    bits than there are shingles that only one of them has. Pairs with too
+    many of either are left out, which loses none at the threshold.
+    """
+    # What a row has beyond its part of the unshared shingles, another must have to spare.
+    left = left.withColumn("excess", F.col("rarer") - UNSHARED * F.col("n"))
+    least = F.min("excess").over(Window.partitionBy("key"))
+    left = left.withColumn("least", least).where(F.col("excess") + F.col("least") <= 1e-6)
+    left = stored(left.select("key", "row", "n", "cls", "excess"), "near-left")
+    shape = ", ".join(["row long", *(f"{m} long" for m in MARKS)])
+    marks = stored(texts.join(left.select("row").distinct(), "row", "left_semi").select("row", "text").mapInPandas(_marks, shape), "near-marks")
+    left = stored(left.join(marks, "row"), "near-marked")
+    a, b = (left.select("key", *(F.col(c).alias(f"{side}_{c}") for c in left.columns if c != "key")) for side in "ab")
+    differ = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS), F.lit(0))
+    can_reach = (
+        (a["key"] == b["key"]) & (F.col("a_row") > F.col("b_row")) & (F.col("a_cls") != F.col("b_cls"))
+        & (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n"))
+        & (F.col("a_excess") + F.col("b_excess") <= 1e-6)
+        & (differ <= UNSHARED * (F.col("a_n") + F.col("b_n")) + 1e-6)
+    )
+    return a.join(b, can_reach).select(F.col("a_row").alias("a"), F.col("b_row").alias("b")).distinct()
+
+
+def marks(runs: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of the shingles falls on them."""
+    size = 64 * len(MARKS)
+    odd = np.bincount((runs % np.uint64(size)).astype(np.int64), minlength=size) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for df in frames:
+        found = np.array([marks(shingles(t)) for t in df["text"]], np.int64).reshape(-1, len(MARKS))
+        yield pd.DataFrame(found, columns=MARKS).assign(row=df["row"].to_numpy())[["row", *MARKS]]
+
+
 def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """The shingles of each text that a near duplicate must share one of: ``row``, ``n``, ``alone`` and ``key``.
+    """The shingles of each text that a near duplicate must share one of: ``row``, ``n``, ``alone``, ``rarer`` and ``key``.
 
     A near duplicate has at least 0.8 of a text's shingles. With all shingles
     in one order, the rarest first, the two share one of the first fifth of
-    both. Shingles of a single text come first; ``alone`` counts them.
+    both. Shingles of a single text come first; ``alone`` counts them, and
+    ``rarer`` all of the text's shingles before the key.
     """
     spread = stored(texts.select("row", "text").mapInPandas(_spread_shingles, "row long, n int, key long"), "near-shingles")
     times = stored(spread.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "near-times")
     from_last = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("times"), F.desc("key")))
     alone = (F.col("n") - F.count("*").over(Window.partitionBy("row"))).cast("int")
     ranked = spread.join(times, "key").withColumns({"from_last": from_last, "alone": alone})
-    return ranked.where(F.col("from_last") >= SIMILARITY * F.col("n") - 1e-6).select("row", "n", "alone", "key")
+    return ranked.where(F.col("from_last") >= SIMILARITY * F.col("n") - 1e-6).select(
+        "row", "n", "alone", (F.col("n") - F.col("from_last")).alias("rarer"), "key"
+    )
 
 
 def _spread_shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +243,7 @@ def _open(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     rows there that are not of its largest class.
     """
     labelled = buckets.join(labels, buckets["row"] == labels["node"], "left").select(
-        "key", "row", "n", "alone", F.coalesce("root", "row").alias("cls")
+        "key", "row", "n", "alone", "rarer", F.coalesce("root", "row").alias("cls")
     )
     held = labelled.groupBy("key", "cls").agg(F.count("*").alias("size"))
     several = held.groupBy("key").agg((F.sum("size") - F.max("size")).alias("others")).where("others > 0")
@@ -217,12 +265,18 @@ def _link(left: DataFrame, labels: DataFrame, texts: DataFrame, hubs: int) -> tu
     # Both texts need enough shingles for the threshold.
     fits = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
     pairs = left.join(chosen, "key").where("cls != hub_cls").where(fits)
-    links = verified(pairs.select(F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")).distinct(), texts)
+    pairs = pairs.select(F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")).distinct()
+    return _joined(pairs, labels, texts), chosen
+
+
+def _joined(pairs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """The labels after the classes of all near duplicates among the pairs are joined; the same object if there are none."""
+    links = verified(pairs, texts)
     if links.isEmpty():
-        return labels, chosen
+        return labels
     # Earlier classes stay linked through their roots.
     earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(links.unionByName(earlier)), chosen
+    return connected_components(links.unionByName(earlier))
 
 
 def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate classes against a comparison of all pairs of small texts."""
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import functions as F
 
@@ -87,3 +87,24 @@ def test_near_duplicates_share_one_of_their_rarest_shingles(spark):
         held.setdefault(r.row, set()).add(r.key)
     alike = [(i, j) for i, j in combinations(range(60), 2) if plain_similarity(texts[i], texts[j]) >= nd.SIMILARITY]
     assert len(alike) > 30 and all(held[i] & held[j] for i, j in alike)
+
+
+def test_a_crowded_bucket_loses_no_pair(spark):
+    # All orders of five blocks: the same shingles, but no two align. The last two are one order, each with a word of its own.
+    blocks = [prose(800 + i, 40).replace("\n", " ") for i in range(5)]
+    *orders, last = ["".join(p) for p in permutations(blocks)]
+    texts = [*orders, f"zebra {last}", f"{last} quite"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    sketches = spark.createDataFrame([(i, len(nd.shingles(t)), [1]) for i, t in enumerate(texts)], "row long, n int, keys array<long>")
+    labels = {r.node: r.root for r in nd.classes_of(sketches, rows).collect()}
+    assert labels.get(120) == labels.get(119) == 119
+    assert all(labels.get(i, i) == i for i in range(119))
+
+
+def test_marks_differ_in_no_more_bits_than_shingles():
+    rng = random.Random(4)
+    for k in range(40):
+        a = prose(k, rng.randint(5, 900))
+        a, b = nd.shingles(a), nd.shingles(varied(a, rng, rng.randint(0, 30)))
+        differ = sum(int(x).bit_count() for x in (nd.marks(a) ^ nd.marks(b)).view("uint64"))
+        assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
