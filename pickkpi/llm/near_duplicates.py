@@ -254,12 +254,14 @@ def _open(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 def _link(left: DataFrame, labels: DataFrame, texts: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
     """Compare all rows of a bucket with ``hubs`` of them, and join the classes that meet.
 
-    Hubs come from the smallest classes, which settles a bucket with few
-    others; in a crowded one, those with the fewest shingles of their own.
+    Hubs come from the smallest classes, one whole class after the other, so
+    the rows left over in a bucket with few others are all of one class. In a
+    crowded one, they are those with the fewest shingles of their own.
     Returns the new labels and the hubs, which are done with their buckets.
     """
-    first = F.when(F.col("others") > hubs, F.col("alone")).otherwise(F.col("size"))
-    order = Window.partitionBy("key").orderBy(first, "row")
+    crowded = F.col("others") > hubs
+    first, second = F.when(crowded, F.col("alone")).otherwise(F.col("size")), F.when(~crowded, F.col("cls"))
+    order = Window.partitionBy("key").orderBy(first, second, "row")
     chosen = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
     chosen = stored(chosen.select("key", F.col("row").alias("hub"), F.col("n").alias("hub_n"), F.col("cls").alias("hub_cls")), "near-hubs")
     # Both texts need enough shingles for the threshold.

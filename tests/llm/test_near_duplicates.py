@@ -108,3 +108,15 @@ def test_marks_differ_in_no_more_bits_than_shingles():
         a, b = nd.shingles(a), nd.shingles(varied(a, rng, rng.randint(0, 30)))
         differ = sum(int(x).bit_count() for x in (nd.marks(a) ^ nd.marks(b)).view("uint64"))
         assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
+def test_classes_of_equal_size_meet_in_full(spark):
+    texts = [prose(40 + i, 60) for i in range(9)]
+    texts.append(f"{texts[8]} indeed")
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    # One bucket of two classes, whose five rows each take turns.
+    bucket = [(1, i, len(nd.shingles(t)), 0, i % 2, 5, 5) for i, t in enumerate(texts)]
+    left = spark.createDataFrame(bucket, "key long, row long, n int, alone int, cls long, size long, others long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "node long, root long")
+    joined, _ = nd._link(left, labels, rows, nd.HUBS)
+    assert {r.root for r in joined.collect()} == {0}
