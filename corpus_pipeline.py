@@ -17,8 +17,14 @@ PASSAGE_WORDS, PASSAGE_BYTES = 51, 150
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language, such as those without a letter."""
-    found = language.language_of(F.col("text"), spark, language.train(docs))
+    """Drop documents in no recognisable language, such as those without a letter.
+
+    Where no document names its language, none can be recognised, and all with a letter stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = language.language_of(F.col("text"), spark, model)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 

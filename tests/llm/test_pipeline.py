@@ -36,3 +36,9 @@ def test_no_documents(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark):
+    texts = [prose(1, 40), "漢字", "1234 !!", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
