@@ -1,4 +1,4 @@
-"""Passages that occur again anywhere in the corpus, found by prefix doubling over Spark sorts.
+"""Passages that occur again anywhere in the corpus, found by sampled fingerprints that Spark groups.
 
 A byte position starts a repeated passage of ``size`` bytes if another
 position starts the same one. Positions get a rank, a fingerprint of the bytes
