@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickkpi.llm import decontamination, language, licences, near_duplicates, packing, quality, repeats, sharding, token_counts, token_files
+from pickkpi.llm import (
+    decontamination, histogram_packing, language, licences, near_duplicates, packing, quality, repeats, sharding, token_counts,
+    token_files, whitening,
+)
 from pickkpi.llm.storage import delete_at_exit, stored
 from pickkpi.session import new_work_dir
 
@@ -112,3 +115,21 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(documents(spark, tables_dir), vocabulary)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the four directions of greatest variance, each scaled to variance 1.
+
+    A deviation that a long can't hold is null.
+    """
+    embeddings = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    rows = whitening.whitened_vectors(embeddings, components=4)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def pack_without_padding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences that are full, or as long as a power of two."""
+    pieces = histogram_packing.packed_sequences(documents(spark, tables_dir), bpe_file(), SEQUENCE_TOKENS)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
