@@ -44,6 +44,26 @@ def letter_counts(words: np.ndarray) -> np.ndarray:
     return np.bincount(cells, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
 
 
+#: Counts packed into one number, and what one edit may add to it: nothing, one letter more, one less, or both.
+BITS = 5
+UNITS = np.array([0, *(1 << BITS * g for g in range(GROUPS))])
+EDITS = np.unique(UNITS[:, None] - UNITS[None])
+
+
+def _spread(x: np.ndarray) -> np.ndarray:
+    """A place in a table of 4,096 for every number; no two edits share one."""
+    return (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
+
+
+IS_EDIT = np.full(4096, -1 << 62)
+IS_EDIT[_spread(EDITS)] = EDITS
+
+
+def packed(counts: np.ndarray) -> np.ndarray:
+    """The counts of every word as one number; large counts are cut, which never makes two words differ more."""
+    return np.minimum(counts, (1 << BITS) - 1) @ UNITS[1:]
+
+
 def one_edit_apart(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the words at ``a`` and ``b`` differ by exactly one inserted, deleted or replaced letter.
 
@@ -69,7 +89,11 @@ def near_pairs(words: np.ndarray, home: np.ndarray):
     counts = letter_counts(words)
     at_home = np.flatnonzero(home)
     at_home = at_home[np.lexsort(counts[at_home].T[::-1])]
-    trie = counts[at_home]
+    trie, numbers = counts[at_home], packed(counts)
+    home_numbers = numbers[at_home]
+    # Of words with four letters or more, one edit leaves the first two or the last two alone.
+    heads, tails = (np.array([w[part] for w in words], "U2").view("<u8") for part in (slice(2), slice(-2, None)))
+    short = counts.sum(axis=1) < 4
     everyone = np.arange(len(words))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     held = 0
@@ -89,13 +113,14 @@ def near_pairs(words: np.ndarray, home: np.ndarray):
                 more = more[go]
                 open_branches.append((level + 1, low + start, low + end, seekers[go], surplus[go] - (more == 1), deficit[go] - (more == -1)))
             continue
-        step = max(1, PAIRS // GROUPS // len(seekers))
+        step = max(1, PAIRS // len(seekers))
         for start in range(low, high, step):
-            more = trie[start : min(high, start + step), None, level:] - counts[None, seekers, level:]
-            near = (np.maximum(more, 0).sum(axis=2) <= surplus) & (np.maximum(-more, 0).sum(axis=2) <= deficit)
-            place, seeker = np.nonzero(near)
-            found.append((seekers[seeker], at_home[start + place]))
-            held += len(place)
+            more = home_numbers[start : min(high, start + step), None] - numbers[None, seekers]
+            place, seeker = np.nonzero(IS_EDIT[_spread(more)] == more)
+            a, b = seekers[seeker], at_home[start + place]
+            alike = (heads[a] == heads[b]) | (tails[a] == tails[b]) | short[a] | short[b]
+            found.append((a[alike], b[alike]))
+            held += len(found[-1][0])
             if held >= PAIRS:
                 yield _verified(words, found)
                 found, held = [], 0

@@ -33,8 +33,13 @@ def plain_variants(counts):
     return out
 
 
+def test_edits_of_packed_counts_are_told_apart():
+    assert len(spelling.EDITS) == 1 + 2 * spelling.GROUPS + spelling.GROUPS * (spelling.GROUPS - 1)
+    assert np.isin(spelling.EDITS, spelling.IS_EDIT).all()
+
+
 def test_pairs_equal_a_comparison_of_all_words():
-    words = np.array(sorted(made_up_words(1, 900, long=True)), object)
+    words = np.array(sorted(made_up_words(1, 900, long=True) | {"a", "b", "ab", "ba", "éab", ""}), object)
     home = np.arange(len(words)) % 3 == 0
     got = [(words[i], words[j]) for a, b in spelling.near_pairs(words, home) for i, j in zip(a, b)]
     known = {w: h for w, h in zip(words, home)}
