@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pickkpi.functions import measures as M
 from pickkpi.functions import dates as D
-from pickkpi.operators import comparison, history, kpis, quality, runs, storage_planning
+from pickkpi.operators import comparison, history, kpis, orders, quality, runs, storage_planning
 from pickkpi.operators.enrich import add_line_measures
 from pickkpi.operators.enrich import join_route_lookup as _join_route
 from pickkpi.operators.extract import counted_pick_lines, extract_site_lines, join_article_master as _join_master
@@ -266,6 +266,16 @@ def workload_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date =
     return storage_planning.workload_forecast(Snapshot(spark, tables_dir).lines(), first_day)
 
 
+def dispatch_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders of every day that can only leave together, because they share containers."""
+    return orders.dispatch_groups(Snapshot(spark, tables_dir).lines())
+
+
+def articles_ordered_together(spark: SparkSession, tables_dir: str, min_orders: int = 2) -> DataFrame:
+    """Articles that at least ``min_orders`` orders hold both of, as candidates for neighbouring storage places."""
+    return orders.articles_ordered_together(Snapshot(spark, tables_dir).lines(), min_orders)
+
+
 # History ----------------------------------------------------------------------
 
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -393,6 +393,35 @@ SELECT article_id, line_count, total_picks, total_volume_l, main_zone, share_bef
   CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM shares JOIN main_zones USING (article_id)"""
 
+ARTICLES_ORDERED_TOGETHER_SQL = "WITH " + SCOPED + "," + _lines("scoped", "lines") + """,
+baskets AS (SELECT DISTINCT order_id, article_id FROM lines WHERE order_id <> ''),
+articles AS (SELECT article_id, count(*) AS orders FROM baskets WHERE article_id <> '' GROUP BY article_id),
+pairs AS (
+  SELECT a.article_id AS article_a, b.article_id AS article_b, count(*) AS shared_orders
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.article_id < b.article_id
+  WHERE a.article_id <> '' GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT article_a, article_b, shared_orders, a.orders AS orders_a, b.orders AS orders_b,
+  CAST(shared_orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.orders * b.orders) AS lift
+FROM pairs JOIN articles a ON article_a = a.article_id JOIN articles b ON article_b = b.article_id"""
+
+DISPATCH_GROUPS_SQL = "WITH RECURSIVE " + SCOPED + "," + _lines("scoped", "lines") + """,
+used AS (SELECT DISTINCT pick_date, order_id, container_id FROM lines WHERE order_id <> ''),
+links AS (
+  SELECT DISTINCT a.pick_date, a.order_id AS a, b.order_id AS b FROM used a
+  JOIN used b ON a.pick_date = b.pick_date AND a.container_id = b.container_id AND a.container_id <> ''
+),
+reached AS (
+  SELECT DISTINCT pick_date, order_id, order_id AS other FROM used
+  UNION SELECT r.pick_date, r.order_id, l.b FROM reached r JOIN links l ON l.pick_date = r.pick_date AND l.a = r.other
+),
+groups AS (SELECT pick_date, order_id, min(other) AS group_id, count(*) AS group_orders FROM reached GROUP BY ALL),
+held AS (
+  SELECT pick_date, group_id, count(DISTINCT container_id) FILTER (container_id <> '') AS group_containers
+  FROM groups JOIN used USING (pick_date, order_id) GROUP BY ALL
+)
+SELECT pick_date, order_id, group_id, group_orders, group_containers FROM groups JOIN held USING (pick_date, group_id)"""
+
 PICK_LOG_QUARANTINE_SQL = "WITH " + SCOPED + r""",
 checked AS (
   SELECT pick_id, date_key, concat_ws(',',
