@@ -56,9 +56,10 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, small_dir, first_run
     root = tempfile.mkdtemp(prefix="pickkpi-stop-")
     restarted = sorted(daily_run.report_rerun_after_stop(spark, small_dir, root=root).collect())
     assert restarted == rows
-    # The stopped day's folder holds the rows of an uninterrupted run.
-    assert len(glob.glob(os.path.join(root, "reports", f"{bundle.FOLDER_PREFIX}*"))) == len(
-        glob.glob(os.path.join(first_run[0], "reports", f"{bundle.FOLDER_PREFIX}*")))
+    # The stopped day's folder holds the rows of an uninterrupted run, and so do all others.
+    for name in daily_run.BUNDLE_TABLES:
+        here, there = (bundle.read_dataset(spark, os.path.join(r, "reports"), name) for r in (root, first_run[0]))
+        assert here.exceptAll(there).isEmpty() and there.exceptAll(here).isEmpty()
 
 
 def test_stop_before_history_leaves_history_untouched(spark, small_dir):
