@@ -19,14 +19,14 @@ def decode_pick_date(date_key: Column | str) -> Column:
     day (``0``, ``202501``, ``20250230``) gives NULL.
     """
     padded = F.rpad(_col(date_key), 8, "0")
-    valid = (F.length(_col(date_key)) <= 8) & padded.rlike("^[0-9]{8}$")
+    valid = (F.length(_col(date_key)) <= 8) & padded.rlike(r"^[0-9]{8}\z")
     return F.when(valid, F.try_to_date(padded, DATE_KEY_FORMAT))
 
 
 def is_full_date_key(date_key: Column | str) -> Column:
     """True for a key of exactly eight digits that names a calendar day."""
     c = _col(date_key)
-    return c.rlike("^[0-9]{8}$") & F.try_to_date(c, DATE_KEY_FORMAT).isNotNull()
+    return c.rlike(r"^[0-9]{8}\z") & F.try_to_date(c, DATE_KEY_FORMAT).isNotNull()
 
 
 def date_key_of(day: Column | str) -> Column:
@@ -36,7 +36,7 @@ def date_key_of(day: Column | str) -> Column:
 
 def _padded_time(time_key: Column | str) -> Column:
     c = _col(time_key)
-    return F.when(c.rlike("^[0-9]+$"), F.lpad(c, 6, "0"))
+    return F.when(c.rlike(r"^[0-9]+\z"), F.lpad(c, 6, "0"))
 
 
 def decode_pick_hour(time_key: Column | str) -> Column:
@@ -49,13 +49,17 @@ def decode_pick_minute(time_key: Column | str) -> Column:
     return F.substring(_padded_time(time_key), 3, 2)
 
 
+def utc_date(at: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(at)) / 86400).cast("int"))
+
+
 def business_date(run_at: Column | str) -> Column:
     """The day a report run reports: Monday runs the previous Friday, others yesterday.
 
-    The run date is the calendar date of ``run_at`` in UTC, whatever the
-    session's time zone. There is no holiday calendar.
+    The run date is the UTC date of ``run_at``. There is no holiday calendar.
     """
-    run_date = F.date_from_unix_date(F.floor(F.unix_seconds(_col(run_at)) / 86400).cast("int"))
+    run_date = utc_date(run_at)
     return F.date_sub(run_date, F.when(F.dayofweek(run_date) == 2, 3).otherwise(1))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,12 +30,19 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def exact_sum(value: Column | str) -> Column:
-    """A sum of doubles that does not depend on the order of the rows.
+    """A sum of doubles that does not depend on the order of the rows; NULL if all are NULL.
 
-    Each value counts to twelve decimals; one that is no number, or above
-    10^16, is left out.
+    A value below 10^16 counts to twelve decimals, one below 10^27 to whole
+    numbers. What is greater still, or no number, is summed as a double.
     """
-    return F.sum(_col(value).try_cast("decimal(28,12)")).cast("double")
+    v = _col(value)
+    size = F.abs(v)
+    parts = [
+        F.sum(F.when(size < 1e16, v).cast("decimal(28,12)")),
+        F.sum(F.when((size >= 1e16) & (size < 1e27), v).cast("decimal(28,0)")),
+        F.sum(F.when(size >= 1e27, v)),
+    ]
+    return F.when(F.count(v) > 0, sum(F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts))
 
 
 def level_value(level_code: Column | str) -> Column:
@@ -97,9 +104,15 @@ def route_key(route: Column | str) -> Column:
 
 
 def round_half_even(value: Column | str, decimals: int) -> Column:
-    """Round the scaled double half to even, as the report's display rounding does."""
+    """Round half to even, as the report's display rounding does.
+
+    A value within 10^-9 of a midpoint counts as the midpoint. So means that
+    should be equal round alike, whatever their last digits are.
+    """
     scale = float(10**decimals)
-    return F.rint(_col(value) * scale) / scale
+    scaled = _col(value) * scale
+    midpoint = F.floor(scaled) + F.lit(0.5)
+    return F.rint(F.when(F.abs(scaled - midpoint) <= 1e-9 * scale, midpoint).otherwise(scaled)) / scale
 
 
 def relative_delta(current: Column | str, reference: Column | str) -> Column:

@@ -100,6 +100,15 @@ def extract_pick_lines(pick_log: DataFrame, article_master: DataFrame, scope: Sc
     return _finish(log_lines.join(master, "article_id", "left"))
 
 
+def first_logged_lines(pick_log: DataFrame, article_master: DataFrame, scope: Scope = Scope(),
+                       report_dates: Iterable[dt.date] | DataFrame | None = None) -> DataFrame:
+    """Pick lines with ``first_logged_at``: when the earliest of the log rows that each stands for was written."""
+    rows = log_line_projection(scoped_log(pick_log, scope, report_dates), keep=("logged_at",))
+    log_lines = rows.groupBy(*LOG_LINE_COLUMNS).agg(F.min("logged_at").alias("first_logged_at"))
+    master = master_projection(article_master, scope).drop("_master_copies")
+    return _finish(log_lines.join(master, "article_id", "left"), keep=("first_logged_at",))
+
+
 def extract_site_lines(pick_log: DataFrame, article_master: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The pick lines of every company, group and site, by the status and zone rules of ``scope``.
 

@@ -98,11 +98,11 @@ def report_date_frame(spark: SparkSession, report_dates: Iterable[dt.date]) -> D
     return spark.createDataFrame(rows, T.StructType([T.StructField("report_date", T.DateType())]))
 
 
-def _dates_frame(lines: DataFrame, report_dates: ReportDates) -> DataFrame | None:
+def _dates_frame(lines: DataFrame, report_dates: ReportDates, by: tuple[str, ...] = ()) -> DataFrame | None:
     if report_dates is None:
         return None
     if isinstance(report_dates, DataFrame):
-        return report_dates.select("report_date").distinct()
+        return report_dates.select("report_date", *by).distinct()
     return report_date_frame(lines.sparkSession, report_dates)
 
 
@@ -147,13 +147,13 @@ def daily_summary(lines: DataFrame, report_dates: ReportDates = None, config: Re
     return unpivot_daily(daily_kpis(lines, report_dates, config, approx))
 
 
-def _hourly_aggregate(lines: DataFrame, config: ReportConfig, approx: bool) -> DataFrame:
+def _hourly_aggregate(lines: DataFrame, config: ReportConfig, approx: bool, by: tuple[str, ...] = ()) -> DataFrame:
     """The KPI inputs per (day, hour) over every hour, 23 and NULL included."""
-    return lines.groupBy("pick_date", "pick_hour").agg(*kpi_inputs(config, approx, hourly=True))
+    return lines.groupBy("pick_date", *by, "pick_hour").agg(*kpi_inputs(config, approx, hourly=True))
 
 
 def hourly_matrix(lines: DataFrame, report_dates: ReportDates = None, config: ReportConfig = DEFAULT_CONFIG,
-                  approx: bool = False) -> DataFrame:
+                  approx: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Rounded hourly KPIs, hours ``first_hour``..``last_hour`` of every report day.
 
     Every report day gets all its hour rows, an hour without lines with NULL
@@ -161,19 +161,20 @@ def hourly_matrix(lines: DataFrame, report_dates: ReportDates = None, config: Re
     map from hour to KPIs (at most 24 entries), and the hour sequence is
     exploded against it; the lines are scanned once and no join with a spine
     is needed. Default days are those with lines, hour 23 or NULL hours
-    included.
+    included. ``by`` names further columns to keep apart, which the result then
+    has too; a frame of report dates has to hold them.
     """
     kpi_cols = _kpi_columns(config, hourly=True)
-    agg = _hourly_aggregate(lines, config, approx)
+    agg = _hourly_aggregate(lines, config, approx, by)
     in_matrix = F.col("pick_hour").between(config.first_hour, config.last_hour)
     entry = F.struct(F.col("pick_hour"), F.struct(*[kpi_cols[k].cast("double").alias(k) for k in schemas.HOURLY_KPIS]))
-    per_day = agg.where(F.col("pick_date").isNotNull()).groupBy("pick_date").agg(
+    per_day = agg.where(F.col("pick_date").isNotNull()).groupBy("pick_date", *by).agg(
         F.map_from_entries(F.collect_list(F.when(in_matrix, entry))).alias("_hours"))
-    dates = _dates_frame(lines, report_dates)
+    dates = _dates_frame(lines, report_dates, by)
     if dates is not None:
-        per_day = dates.select(F.col("report_date").alias("pick_date")).join(per_day, "pick_date", "left")
+        per_day = dates.withColumnRenamed("report_date", "pick_date").join(per_day, ["pick_date", *by], "left")
     hours = per_day.select(
-        "pick_date", "_hours",
+        "pick_date", *by, "_hours",
         F.explode(F.sequence(F.lit(config.first_hour), F.lit(config.last_hour))).alias("pick_hour"),
     ).withColumn("_kpis", F.try_element_at(F.col("_hours"), F.col("pick_hour")))
     rounded = [round_half_even(f"_kpis.{k}", 2).alias(k) for k in schemas.HOURLY_VALUE_KPIS] + [
@@ -188,6 +189,7 @@ def hourly_matrix(lines: DataFrame, report_dates: ReportDates = None, config: Re
         *rounded,
         "pick_date",
         F.lit(config.area).alias("area"),
+        *by,
     )
 
 
@@ -198,8 +200,8 @@ def totals_by_hour(lines: DataFrame, approx: bool = False) -> DataFrame:
         .groupBy("pick_date", "pick_hour")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total_quantity"),
-            F.coalesce(F.sum("volume_l"), F.lit(0.0)).alias("total_volume_l"),
+            F.coalesce(exact_sum("quantity"), F.lit(0.0)).alias("total_quantity"),
+            F.coalesce(exact_sum("volume_l"), F.lit(0.0)).alias("total_volume_l"),
             _distinct(F.col("container_id"), approx).cast("long").alias("container_count"),
             _distinct(F.col("order_id"), approx).cast("long").alias("order_count"),
         )
@@ -213,9 +215,9 @@ def totals_by_zone(lines: DataFrame) -> DataFrame:
         .groupBy("pick_date", "storage_zone")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total_quantity"),
-            F.coalesce(F.sum("picks"), F.lit(0.0)).alias("total_picks"),
-            F.coalesce(F.sum("volume_l"), F.lit(0.0)).alias("total_volume_l"),
+            F.coalesce(exact_sum("quantity"), F.lit(0.0)).alias("total_quantity"),
+            F.coalesce(exact_sum("picks"), F.lit(0.0)).alias("total_picks"),
+            F.coalesce(exact_sum("volume_l"), F.lit(0.0)).alias("total_volume_l"),
         )
     )
 
@@ -241,7 +243,7 @@ def container_volumes(lines: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
     """Lines, litres and utilisation of every container per day."""
     return (
         lines.groupBy("pick_date", "container_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("volume_l").alias("volume_l"))
+        .agg(F.count(F.lit(1)).alias("lines"), exact_sum("volume_l").alias("volume_l"))
         .withColumn("utilisation", safe_ratio("volume_l", F.lit(config.container_capacity_l)))
     )
 

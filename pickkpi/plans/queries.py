@@ -19,7 +19,7 @@ from pickkpi.functions import dates as D
 from pickkpi.operators import comparison, history, kpis, orders, quality, runs, storage_planning
 from pickkpi.operators.enrich import add_line_measures
 from pickkpi.operators.enrich import join_route_lookup as _join_route
-from pickkpi.operators.extract import counted_pick_lines, extract_site_lines, join_article_master as _join_master
+from pickkpi.operators.extract import counted_pick_lines, extract_site_lines, first_logged_lines, join_article_master as _join_master
 from pickkpi.operators.scope import filter_pick_day as _filter_pick_day
 from pickkpi.operators.scope import filter_scope as _filter_scope
 from pickkpi.plans.snapshot import Snapshot
@@ -342,11 +342,16 @@ def unreported_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly KPI values of report days that rows logged after the last run change."""
     snap = Snapshot(spark, tables_dir)
+    checkpoint_root(spark)
     days = runs.report_days(snap.report_runs)
-    before_log = runs.rows_logged_by(snap.pick_log, days)
-    before = kpis.hourly_matrix(snap.enriched(days, pick_log=before_log), days, snap.config)
-    after = kpis.hourly_matrix(snap.enriched(days), days, snap.config)
-    diff = history.reconcile(before, after).withColumnRenamed("stored", "before").withColumnRenamed(
-        "recomputed", "after")
-    day_of = before.select("hist_id", F.col("pick_date").alias("report_date"))
-    return diff.join(day_of, "hist_id").select("report_date", "hist_id", "metric", "before", "after")
+    lines = first_logged_lines(snap.pick_log, snap.article_master, snap.config.scope, days)
+    lines = _join_route(add_line_measures(lines, snap.config), snap.route_lookup, snap.config)
+    # Every line counts after the run, and before it as well if the run could see it.
+    seen = F.when(F.col("first_logged_at") <= F.col("last_run_at"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    lines = lines.join(days.withColumnRenamed("report_date", "pick_date"), "pick_date").withColumn("before_run", F.explode(seen))
+    both = days.withColumn("before_run", F.explode(F.array(F.lit(True), F.lit(False))))
+    # Two rows an hour and report day, read twice below; computed from the log once.
+    matrix = kpis.hourly_matrix(lines, both, snap.config, by=("before_run",)).checkpoint(eager=True)
+    diff = history.reconcile(matrix.where("before_run"), matrix.where("NOT before_run"))
+    day = F.to_date(F.substring("hist_id", 1, 10))
+    return diff.select(day.alias("report_date"), "hist_id", "metric", F.col("stored").alias("before"), F.col("recomputed").alias("after"))

@@ -17,7 +17,7 @@ from pickkpi import schemas
 
 # A number as a text file writes it: optional sign, digits with an optional
 # fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 REQUIRED = ("route_key", "shelf_metres")

@@ -86,9 +86,9 @@ def test_picks_and_flag(spark, q, p, v, picks, flag):
     assert row[1] == flag
 
 
-def test_round_half_even_on_the_scaled_double(spark):
+def test_round_half_even(spark):
     df = one_col(spark, [0.125, 1.015, 0.135, 2.5, None], "double")
-    assert column(df, M.round_half_even("x", 2)) == [0.12, 1.01, 0.14, 2.5, None]
+    assert column(df, M.round_half_even("x", 2)) == [0.12, 1.02, 0.14, 2.5, None]
 
 
 def test_relative_delta_and_safe_ratio(spark):
@@ -113,3 +113,24 @@ def test_no_python_udfs_in_line_measures(spark):
     df = spark.createDataFrame([(1.0, 2.0, "E0000001")], "q double, p double, lc string")
     plan = df.select(M.line_picks("q", "p", M.level_value("lc")), F.lit(1))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_a_line_feed_after_a_number_is_no_number(spark):
+    df = one_col(spark, ["9301\n", "E000012\n", "20250102\n"])
+    assert column(df, D.decode_pick_hour("x")) == column(df, D.decode_pick_minute("x")) == [None] * 3
+    assert column(df, M.level_value("x")) == column(df, M.parse_decimal("x")) == [None] * 3
+    assert column(df, D.is_full_date_key("x")) == [False] * 3
+
+
+def test_every_value_counts_in_a_sum_in_any_order(spark):
+    values = [1e17, 0.1, -3e16, 0.2, 5e20, 0.3, -5e20, None]
+    for order in (values, values[::-1], sorted(values, key=str)):
+        total = one_col(spark, order, "double").coalesce(1).select(M.exact_sum("x")).first()[0]
+        assert total == 7e16 + 0.6
+    sums = lambda v: one_col(spark, v, "double").select(M.exact_sum("x")).first()[0]
+    assert sums([1e300, 1e300, 1.0]) == 2e300 and str(sums([float("nan"), 1.0])) == "nan" and sums([None]) is None
+
+
+def test_equal_means_at_a_midpoint_round_alike(spark):
+    df = one_col(spark, [1.005, 3.015 / 3, (0.335 * 3) / 1, 1.0050000005, 1.00501, 0.125, -1.005], "double")
+    assert column(df, M.round_half_even("x", 2)) == [1.0, 1.0, 1.0, 1.0, 1.01, 0.12, -1.0]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickkpi.functions.dates import business_date
+from pickkpi.operators.runs import run_business_dates
 from pickkpi.plans import daily_run, queries
 
 
@@ -17,6 +18,8 @@ def test_business_date_is_the_utc_date_in_any_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         assert runs.select(business_date("run_at")).first()[0] == dt.date(2025, 3, 3)
+        rows = run_business_dates(runs.withColumn("run_id", F.lit(1))).select("run_date", "business_date")
+        assert tuple(rows.first()) == (dt.date(2025, 3, 4), dt.date(2025, 3, 3))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
