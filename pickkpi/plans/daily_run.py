@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickkpi.operators import comparison, history, kpis, quality, runs
+from pickkpi.operators.enrich import enrich_pick_lines
 from pickkpi.operators.scope import filter_scope
 from pickkpi.plans.snapshot import Snapshot
 from pickkpi.session import checkpoint_root, new_work_dir
-from pickkpi.sources import bundle
+from pickkpi.sources import bundle, german_csv
 from pickkpi.sources.history import YEAR_COLUMN, HistoryStore
 
 LEDGER_SCHEMA = T.StructType([
@@ -334,6 +335,22 @@ def history_upsert(spark: SparkSession, tables_dir: str, root: str | None = None
     return store.read()
 
 
+def csv_history_update(spark: SparkSession, tables_dir: str, lookup_file: str, history_file: str) -> DataFrame:
+    """Upsert the hourly rows of every pick day into a history kept as a CSV file under German headings.
+
+    The route lookup is such a file too. The history file is written anew in
+    the same form, so the next run can start from it, and returned as read back.
+    """
+    snap = Snapshot(spark, tables_dir)
+    checkpoint_root(spark)
+    lookup = german_csv.read_lookup(spark, lookup_file)
+    new_rows = kpis.hourly_matrix(enrich_pick_lines(snap.lines(), lookup, snap.config), None, snap.config)
+    new_rows = new_rows.select(*german_csv.HISTORY_HEADINGS.values()).checkpoint(eager=True)
+    kept = german_csv.read_history(spark, history_file).join(new_rows.select("hist_id"), "hist_id", "left_anti")
+    german_csv.write_history(kept.unionByName(new_rows), history_file)
+    return german_csv.read_history(spark, history_file)
+
+
 def hourly_matrix_rerun(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Recompute the hourly rows of every stale report day and upsert them into history.
 
