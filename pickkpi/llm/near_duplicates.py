@@ -289,9 +289,10 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame
     other; texts without words are only like equal ones. Existing columns of
     these names are replaced.
     """
-    docs = docs.drop("class_id", "first_of_class", "_row", "_class")
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-texts")
-    texts = rows.select(F.col("_row").alias("row"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    docs = docs.drop("class_id", "first_of_class")
+    # The columns of the documents stay together, so that none clashes with those added here.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "near-texts")
+    texts = rows.select("row", F.col("doc")[text_col].alias("text")).where(F.col("text").isNotNull())
     sketches = stored(
         texts.withColumn("same", F.md5("text")).mapInPandas(_sketches, "row long, same string, n int, keys array<long>"), "near-sketches"
     )
@@ -300,8 +301,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame
     distinct = sketches.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
     labels = classes_of(distinct, texts)
     found = sketches.select("row", "same").join(firsts, "same").join(labels, F.col("first") == F.col("node"), "left")
-    found = found.select("row", F.coalesce("root", "first").alias("_class"))
-    class_id = F.coalesce("_class", "_row")
-    return rows.join(found, rows["_row"] == found["row"], "left").select(
-        *docs.columns, class_id.alias("class_id"), (class_id == F.col("_row")).alias("first_of_class")
+    class_id = F.coalesce("root", "first", "row")
+    return rows.join(found.select("row", "root", "first"), "row", "left").select(
+        "doc.*", class_id.alias("class_id"), (class_id == F.col("row")).alias("first_of_class")
     )

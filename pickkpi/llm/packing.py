@@ -62,8 +62,12 @@ def pack(items: DataFrame, capacity: int, length_col: str = "length", block: int
     length counts as 0; an item above the capacity gets a sequence of its own.
     Existing columns of these names are replaced.
     """
-    items = items.drop("sequence_id", "offset", "_node", "_fill", "_by_room")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
+    items = items.drop("sequence_id", "offset")
+    # By number, so that no column of the items clashes with those added here.
+    names = {f"item_{i}": name for i, name in enumerate(items.columns)}
+    length_col = f"item_{items.columns.index(length_col)}"
+    items = items.toDF(*names)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in items.schema)
 
     def pack_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node, held, rows = TaskContext.get().partitionId() << 16, [], 0
@@ -92,7 +96,7 @@ def pack(items: DataFrame, capacity: int, length_col: str = "length", block: int
     placed = stored(items.mapInPandas(pack_task, f"{fields}, {own}"), "packing")
     moves = merge_open_sequences(placed, capacity)
     return placed.join(moves, placed["sequence_id"] == moves["moved"], "left").select(
-        *items.columns,
+        *[F.col(column).alias(name) for column, name in names.items()],
         F.coalesce("host", "sequence_id").alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
     )

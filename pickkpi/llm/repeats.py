@@ -194,10 +194,12 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, text_col: str = "text", wo
     (maximal removed ranges), which replace columns of these names. A null
     text counts as an empty one.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "_row", "_runs")
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "repeats-texts")
-    runs = repeated_starts(rows.select(F.col("_row").alias("row"), F.col(text_col).alias("text")), size)
-    by_row = runs.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    # The columns of the documents stay together, so that none clashes with those added here.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "repeats-texts")
+    text = F.col("doc")[text_col]
+    runs = repeated_starts(rows.select("row", text.alias("text")), size)
+    by_row = runs.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     @F.pandas_udf("kept binary, n_spans int")
     def cut(text: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.DataFrame:
@@ -210,15 +212,14 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, text_col: str = "text", wo
             out.append((b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in ranges), len(data)], strict=True)), len(ranges)))
         return pd.DataFrame(out, columns=["kept", "n_spans"])
 
-    joined = rows.join(by_row, rows["_row"] == by_row["row"], "left")
-    result = joined.withColumn("_cut", cut(F.col(text_col), F.col("_runs.start"), F.col("_runs.n")))
-    n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    result = rows.join(by_row, "row", "left").withColumn("cut", cut(text, F.col("runs.start"), F.col("runs.n")))
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     return result.select(
-        *docs.columns,
-        F.col("_cut.kept").alias("kept"),
+        "doc.*",
+        F.col("cut.kept").alias("kept"),
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("_cut.kept")).alias("n_removed"),
-        F.col("_cut.n_spans").cast("long").alias("n_spans"),
+        (n_bytes - F.octet_length("cut.kept")).alias("n_removed"),
+        F.col("cut.n_spans").cast("long").alias("n_spans"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pickkpi.llm import packing
 
 from .rows import prose
 
@@ -38,6 +39,29 @@ def test_no_documents(spark, scratch_dir):
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
 
 
+def test_extra_columns_pass_through_whatever_their_names(spark, scratch_dir):
+    # Made-up columns named like those that the stages and operators add for themselves.
+    extra = ["row", "host", "_task", "_row", "doc", "cut", "runs", "root", "first", "text_", "_node"]
+    passage = prose(940, 55)
+    texts = [prose(950, 60), prose(950, 60), f"{prose(951, 60)} {passage}", f"{passage} {prose(952, 60)}", None]
+    # 51 words of one letter.
+    short = " ".join("abcdefghijklmnopqrstuvwxyzabcdefghijklmnopqrstuvwxyz"[i] for i in range(51))
+    texts += [f"{prose(953, 60)} {short}", f"{short} {prose(954, 60)}"]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"`{c}` string" for c in extra)
+    docs = spark.createDataFrame([(i, t, "en", *extra) for i, t in enumerate(texts)], schema)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, prose(960, 30))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    now = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        now = corpus_pipeline.stored(stage(spark, now, scratch_dir), "extra")
+        assert now.columns == docs.columns and now.select(*extra).distinct().collect() == [tuple(extra)]
+        if name == "repeated passages":
+            assert {r.doc_id for r in now.collect() if r.text != texts[r.doc_id]} == {2, 3, 5, 6}
+    runs = docs.select("doc_id", *extra).withColumn("length", F.lit(30))
+    packed = packing.pack(runs.repartition(3), 64)
+    assert packed.select(*extra).distinct().collect() == [tuple(extra)] and packed.select("sequence_id").distinct().count() == 4
+
+
 def test_documents_without_language_labels_stay(spark):
     texts = [prose(1, 40), "漢字", "1234 !!", "", None]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
