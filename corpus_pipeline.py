@@ -13,7 +13,7 @@ from pickkpi.llm import decontamination, language, near_duplicates, packing, que
 from pickkpi.llm.storage import stored
 
 #: Words from which a repeated passage is cut, and bytes that so many short words have at least.
-PASSAGE_WORDS, PASSAGE_BYTES = 51, 150
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 101
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
