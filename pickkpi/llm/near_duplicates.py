@@ -1,21 +1,21 @@
 """Near-duplicate documents by Order MinHash, with every candidate verified by alignment.
 
-Documents are sequences of five-word shingles, each labelled with its
-occurrence. A sketch key is made of the three labelled shingles of least hash,
-in the order of the text, so it stands for edit similarity rather than for a
-set. Documents that share a key are candidates. The similarity of a pair is
-the number of shingles on its best alignment, divided by all shingles of the
-two, the aligned ones counted once.
+Documents are searched as sequences of five-word shingles, each labelled with
+its occurrence. A sketch key is made of the two labelled shingles of least
+hash, in the order of the text, so it stands for edit similarity rather than
+for a set. Documents that share a key are candidates. The similarity of a pair
+is the number of words on its best alignment, divided by all words of the two,
+the aligned ones counted once. One changed word costs five shingles but only
+one aligned word, so a copy with an edit every ten words or so is still found.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickkpi.llm.components import connected_components
@@ -24,44 +24,47 @@ from pickkpi.llm.storage import stored
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Keys of a document, and shingles in each. Two documents at 0.8 share no key with a chance of one in a million.
-KEYS, IN_KEY = 20, 3
+#: Keys of a document, and shingles in each. With an edit at every eleventh word, two copies share a key with a chance of 97%.
+KEYS, IN_KEY = 24, 2
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, KEYS, dtype=np.uint64)
-#: Most of all shingles of two near duplicates that only one of the two may have.
+#: Most of all words of two near duplicates that only one of the two may have.
 UNSHARED = (1 - SIMILARITY) / (1 + SIMILARITY)
-#: Rows of a bucket that all others there are compared with.
-HUBS = 8
 #: Columns of 64 bits that tell texts apart without reading them.
-MARKS = [f"mark_{i}" for i in range(8)]
-#: Shingles given to Spark at a time.
-SHINGLE_ROWS = 1 << 16
+MARKS = [f"mark_{i}" for i in range(16)]
+#: Rows of a bucket that one task compares with as many others.
+BLOCK_ROWS = 500
 #: Bytes of words: ASCII letters and digits, and all that UTF-8 uses beyond ASCII.
 IN_WORD = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
 
 
-def shingles(text: str) -> np.ndarray:
-    """Fingerprints of all runs of five words, each labelled with its occurrence in the text.
-
-    Case and ASCII punctuation don't count. A text of fewer words is one
-    shingle; one without words has none.
-    """
+def words(text: str) -> np.ndarray:
+    """Fingerprints of all words. Case and ASCII punctuation don't count."""
     data = np.frombuffer(text.lower().encode(), np.uint8)
     edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
-    if not len(edges):
-        return np.zeros(0, np.uint64)
-    words = Prefixes(data).stretches(edges[::2], edges[1::2])
-    size = min(WORDS, len(words))
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        runs = runs * MIX + words[k : k + len(runs)]
-    order = np.argsort(runs, kind="stable")
-    again = np.append(False, runs[order][1:] == runs[order][:-1])
+    return Prefixes(data).stretches(edges[::2], edges[1::2]) if len(edges) else np.zeros(0, np.uint64)
+
+
+def labelled(values: np.ndarray) -> np.ndarray:
+    """The values, those that come again changed by how often they came before."""
+    order = np.argsort(values, kind="stable")
+    again = np.append(False, values[order][1:] == values[order][:-1])
     if again.any():
-        at = np.arange(len(runs))
-        occurrence = np.zeros(len(runs), np.uint64)
+        at = np.arange(len(values))
+        occurrence = np.zeros(len(values), np.uint64)
         occurrence[order] = at - np.maximum.accumulate(np.where(again, 0, at))
-        runs = runs + occurrence * SEEDS[0]
-    return mixed(runs)
+        values = values + occurrence * SEEDS[0]
+    return mixed(values)
+
+
+def shingles(found: np.ndarray) -> np.ndarray:
+    """Labelled fingerprints of all runs of five words; fewer words are one run."""
+    if not len(found):
+        return found
+    size = min(WORDS, len(found))
+    runs = np.zeros(len(found) - size + 1, np.uint64)
+    for k in range(size):
+        runs = runs * MIX + found[k : k + len(runs)]
+    return labelled(runs)
 
 
 def sketch(runs: np.ndarray) -> list[int]:
@@ -77,208 +80,172 @@ def sketch(runs: np.ndarray) -> list[int]:
     return keys
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of the labelled words falls on them."""
+    size = 64 * len(MARKS)
+    odd = np.bincount((labelled(found) % np.uint64(size)).astype(np.int64), minlength=size) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Words on the best alignment of two texts within a band of places.
+
+    A bit of ``level`` is 0 where one more word of ``b`` lets one more word
+    be aligned. Stretches of ``a`` are held against the words of ``b`` that
+    the band lets them reach; words that it has left behind are counted.
+    Returns 0 once more words of ``a`` are left over than the band is wide.
+    """
+    step = max(band, 64)
+    low = high = level = aligned = 0
+    for start in range(0, len(a), step):
+        new_low, new_high = min(max(start - band, 0), len(b)), min(start + step + band, len(b))
+        level |= ((1 << new_high - high) - 1) << high - low
+        passed = new_low - low
+        aligned += passed - (level & (1 << passed) - 1).bit_count()
+        level >>= passed
+        low, high = new_low, new_high
+        places: dict[int, int] = {}
+        for at, word in enumerate(b[low:high].tolist()):
+            places[word] = places.get(word, 0) | 1 << at
+        reach = (1 << high - low) - 1
+        for word in a[start : start + step].tolist():
+            if met := level & places.get(word, 0):
+                level = (level + met | level - met) & reach
+        if min(start + step, len(a)) - aligned - (high - low - level.bit_count()) > band:
+            return 0
+    return aligned + high - low - level.bit_count()
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Aligned shingles over all shingles, or 0 where the pair can't reach the threshold.
+    """Aligned words over all words; exact for every pair that reaches the threshold.
 
-    Labelled shingles occur once in a text, so the best alignment is the
-    longest chain that ascends in both. A pair that reaches the threshold has
-    it within a band: its places differ by no more than the shingles that may
-    be left over.
+    Such a pair is aligned within a band: places differ by no more than the
+    words that may be left over.
     """
-    band = (len(a) + len(b)) * UNSHARED
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    close = np.abs(in_a - in_b) <= band
-    chain = in_b[close][np.argsort(in_a[close])]
-    if (np.diff(chain) < 0).any():
-        tails: list[int] = []
-        for x in chain.tolist():
-            at = bisect_left(tails, x)
-            tails[at : at + 1] = [x]
-        n = len(tails)
-    else:
-        n = len(chain)
-    return n / (len(a) + len(b) - n) if n else 0.0
+    total, band = len(a) + len(b), int((len(a) + len(b)) * UNSHARED + 1e-6)
+    if abs(len(a) - len(b)) > band or not total:
+        return 0.0
+    shorter = min(len(a), len(b))
+    differ = np.flatnonzero(a[:shorter] != b[:shorter])
+    start = int(differ[0]) if len(differ) else shorter
+    a, b = a[start:], b[start:]
+    shorter = min(len(a), len(b))
+    differ = np.flatnonzero(a[len(a) - shorter :][::-1] != b[len(b) - shorter :][::-1])
+    end = int(differ[0]) if len(differ) else shorter
+    n = start + end + aligned_words(a[: len(a) - end], b[: len(b) - end], band)
+    return n / (total - n)
 
 
 def _sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for df in frames:
-        runs = [shingles(t) for t in df["text"]]
+        found = [words(t) for t in df["text"]]
+        keys = [sketch(shingles(w)) if len(w) else [] for w in found]
+        bits = np.array([marks(w) for w in found], np.int64).reshape(-1, len(MARKS))
         yield pd.DataFrame({
-            "row": df["row"], "same": df["same"], "n": [len(r) for r in runs], "keys": [sketch(r) if len(r) else [] for r in runs],
+            "row": df["row"], "same": df["same"], "n": [len(w) for w in found], "keys": keys,
+            **dict(zip(MARKS, bits.T, strict=True)),
         })
 
 
 def _verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links enough to join all near duplicates among the pairs; a pair that earlier links join is not aligned again."""
     for df in frames:
-        hubs: dict[int, np.ndarray] = {}
-        alike = []
-        for hub, other, text in zip(df["b"], df["b_text"], df["a_text"], strict=True):
-            if hub not in hubs:
-                hubs = {hub: shingles(other)}
-            alike.append(similarity(shingles(text), hubs[hub]) >= SIMILARITY)
-        yield df.loc[alike, ["a", "b"]]
+        found: dict[int, np.ndarray] = {}
+        for side in "ab":
+            for row, text in zip(df[side], df[f"{side}_text"], strict=True):
+                if row not in found:
+                    found[row] = words(text)
+        counted = {row: np.sort(labelled(w)) for row, w in found.items()}
+        up = {row: row for row in found}
+        links = []
+        for a, b in zip(df["a"], df["b"], strict=True):
+            top_a, top_b = _top(up, a), _top(up, b)
+            if top_a != top_b and _enough_shared(counted[a], counted[b]) and similarity(found[a], found[b]) >= SIMILARITY:
+                up[top_a] = top_b
+                links.append((a, b))
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _top(up: dict[int, int], row: int) -> int:
+    while up[row] != row:
+        up[row] = row = up[up[row]]
+    return row
+
+
+def _enough_shared(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two texts have enough words in common, in whatever order; both sorted and labelled."""
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return common >= SIMILARITY * (len(a) + len(b) - common) - 1e-6
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts align well enough."""
-    pairs = stored(pairs, "near-pairs")
-    with_a = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("a_text")), "a")
-    with_b = with_a.join(texts.select(F.col("row").alias("b"), F.col("text").alias("b_text")), "b")
-    return stored(with_b.select("a", "b", "a_text", "b_text").mapInPandas(_verified, "a long, b long"), "near-links")
+    """The pairs (``a``, ``b``) whose texts align well enough. Only texts that a pair names are moved."""
+    pairs = stored(pairs.distinct(), "near-pairs")
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "near-named")
+    texts = stored(texts.join(named, "row", "left_semi"), "near-compared")
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("row").alias(side), F.col("text").alias(f"{side}_text")), side)
+    return stored(pairs.select("a", "b", "a_text", "b_text").mapInPandas(_verified, "a long, b long"), "near-links")
 
 
-def classes_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The class of every document with a near duplicate: ``node`` and ``root``.
+def _can_reach() -> Column:
+    """Whether columns ``a_`` and ``b_`` leave the pair a chance to reach the threshold.
 
-    Documents that share a key are a bucket. One comparison for each document
-    of a bucket joins large groups of copies. What is then left of a bucket is
-    compared pair by pair if it is little. Where a passage common to many
-    unlike documents fills a bucket, they are dealt anew by their rarest
-    shingles, which loses no pair at the threshold. Buckets that are crowded
-    even then are compared with their most typical documents, some more in
-    every round, which joins large groups. Once a round finds no link, all
-    pairs that are left and can reach the threshold are compared.
+    The marks of two texts differ in no more bits than there are words that
+    only one of them has, so no near duplicates are ruled out.
     """
-    labels = sketches.select(F.col("row").alias("node"), F.col("row").alias("root")).limit(0)
-    buckets = _shared(sketches.select("row", "n", F.lit(0).alias("alone"), F.lit(0).alias("rarer"), F.explode("keys").alias("key")))
-    labels, _ = _link(_open(buckets, labels), labels, texts, 1)
-    left = _open(buckets, labels)
-    crowded = stored(left.where(F.col("others") > HUBS).select("row").distinct(), "near-crowded")
-    labels, _ = _link(left.where(F.col("others") <= HUBS), labels, texts, HUBS)
-    if crowded.isEmpty():
-        return labels
-    buckets = _shared(rarest_shingles(texts.join(crowded, "row", "left_semi")))
-    while not (left := _open(buckets, labels)).isEmpty():
-        before = labels
-        labels, hubs = _link(left, labels, texts, HUBS)
-        left = left.join(hubs.select("key", F.col("hub").alias("row")), ["key", "row"], "left_anti")
-        if labels is before:
-            return _joined(possible_pairs(left, texts), labels, texts)
-        buckets = stored(left.select(*buckets.columns), "near-buckets")
-    return labels
-
-
-def possible_pairs(left: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of a bucket and of different classes that can reach the threshold.
-
-    Two near duplicates meet in the bucket of the rarest shingle they share,
-    so neither has the rarer ones of the other. Their marks differ in no more
-    bits than there are shingles that only one of them has. Pairs with too
-    many of either are left out, which loses none at the threshold.
-    """
-    # What a row has beyond its part of the unshared shingles, another must have to spare.
-    left = left.withColumn("excess", F.col("rarer") - UNSHARED * F.col("n"))
-    least = F.min("excess").over(Window.partitionBy("key"))
-    left = left.withColumn("least", least).where(F.col("excess") + F.col("least") <= 1e-6)
-    left = stored(left.select("key", "row", "n", "cls", "excess"), "near-left")
-    shape = ", ".join(["row long", *(f"{m} long" for m in MARKS)])
-    marks = stored(texts.join(left.select("row").distinct(), "row", "left_semi").select("row", "text").mapInPandas(_marks, shape), "near-marks")
-    left = stored(left.join(marks, "row"), "near-marked")
-    a, b = (left.select("key", *(F.col(c).alias(f"{side}_{c}") for c in left.columns if c != "key")) for side in "ab")
     differ = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS), F.lit(0))
-    can_reach = (
-        (a["key"] == b["key"]) & (F.col("a_row") > F.col("b_row")) & (F.col("a_cls") != F.col("b_cls"))
-        & (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n"))
-        & (F.col("a_excess") + F.col("b_excess") <= 1e-6)
-        & (differ <= UNSHARED * (F.col("a_n") + F.col("b_n")) + 1e-6)
-    )
-    return a.join(b, can_reach).select(F.col("a_row").alias("a"), F.col("b_row").alias("b")).distinct()
-
-
-def marks(runs: np.ndarray) -> np.ndarray:
-    """Bits that each tell whether an odd number of the shingles falls on them."""
-    size = 64 * len(MARKS)
-    odd = np.bincount((runs % np.uint64(size)).astype(np.int64), minlength=size) % 2
-    return np.packbits(odd.astype(bool)).view(np.int64)
-
-
-def _marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in frames:
-        found = np.array([marks(shingles(t)) for t in df["text"]], np.int64).reshape(-1, len(MARKS))
-        yield pd.DataFrame(found, columns=MARKS).assign(row=df["row"].to_numpy())[["row", *MARKS]]
-
-
-def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """The shingles of each text that a near duplicate must share one of: ``row``, ``n``, ``alone``, ``rarer`` and ``key``.
-
-    A near duplicate has at least 0.8 of a text's shingles. With all shingles
-    in one order, the rarest first, the two share one of the first fifth of
-    both. Shingles of a single text come first; ``alone`` counts them, and
-    ``rarer`` all of the text's shingles before the key.
-    """
-    spread = stored(texts.select("row", "text").mapInPandas(_spread_shingles, "row long, n int, key long"), "near-shingles")
-    times = stored(spread.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "near-times")
-    from_last = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("times"), F.desc("key")))
-    alone = (F.col("n") - F.count("*").over(Window.partitionBy("row"))).cast("int")
-    ranked = spread.join(times, "key").withColumns({"from_last": from_last, "alone": alone})
-    return ranked.where(F.col("from_last") >= SIMILARITY * F.col("n") - 1e-6).select(
-        "row", "n", "alone", (F.col("n") - F.col("from_last")).alias("rarer"), "key"
+    return (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n") - 1e-6) & (
+        differ <= UNSHARED * (F.col("a_n") + F.col("b_n")) + 1e-6
     )
 
 
-def _spread_shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in frames:
-        held, size = [], 0
-        for row, text in zip(df["row"], df["text"], strict=True):
-            runs = shingles(text)
-            held.append(pd.DataFrame({"row": row, "n": len(runs), "key": runs.view(np.int64)}))
-            size += len(runs)
-            if size > SHINGLE_ROWS:
-                yield pd.concat(held)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held)
-
+def _named(df: DataFrame, side: str, *keep: str) -> DataFrame:
+    return df.select(*keep, *(F.col(c).alias(f"{side}_{c}") for c in df.columns if c not in keep))
 
-def _shared(spread: DataFrame) -> DataFrame:
-    """The rows of ``spread`` whose key another row has."""
-    shared = spread.groupBy("key").count().where("count > 1").select("key")
-    return stored(spread.join(stored(shared, "near-keys"), "key"), "near-buckets")
 
+def classes_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The class of every document with a near duplicate: ``node`` and ``root``.
 
-def _open(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The buckets that hold several classes, with the class ``cls`` of each row.
-
-    ``size`` counts the rows of the class in the bucket, and ``others`` the
-    rows there that are not of its largest class.
+    Documents that share a key are a bucket. All are compared with the first
+    of the bucket, which joins large groups of copies at the cost of one
+    comparison each. Then all pairs of a bucket that are still of different
+    classes are compared. Both times texts are only read where their lengths
+    and marks leave a chance.
     """
-    labelled = buckets.join(labels, buckets["row"] == labels["node"], "left").select(
-        "key", "row", "n", "alone", "rarer", F.coalesce("root", "row").alias("cls")
-    )
-    held = labelled.groupBy("key", "cls").agg(F.count("*").alias("size"))
-    several = held.groupBy("key").agg((F.sum("size") - F.max("size")).alias("others")).where("others > 0")
-    sizes = stored(held.join(several, "key"), "near-sizes")
-    return stored(labelled.join(sizes, ["key", "cls"]), "near-open")
-
-
-def _link(left: DataFrame, labels: DataFrame, texts: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Compare all rows of a bucket with ``hubs`` of them, and join the classes that meet.
-
-    Hubs come from the smallest classes, one whole class after the other, so
-    the rows left over in a bucket with few others are all of one class. In a
-    crowded one, they are those with the fewest shingles of their own.
-    Returns the new labels and the hubs, which are done with their buckets.
+    measures = sketches.select("row", "n", *MARKS)
+    keyed = sketches.select("row", F.explode("keys").alias("key"))
+    firsts = keyed.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+    buckets = stored(keyed.join(stored(firsts.select("key", "first"), "near-keys"), "key"), "near-buckets")
+    pairs = buckets.where("row > first").select(F.col("row").alias("a_row"), F.col("first").alias("b_row")).distinct()
+    pairs = pairs.join(_named(measures, "a"), "a_row").join(_named(measures, "b"), "b_row").where(_can_reach())
+    links = verified(pairs.select(F.col("a_row").alias("a"), F.col("b_row").alias("b")), texts)
+    labels = connected_components(links)
+    more = verified(open_pairs(buckets.select("key", "row"), labels, measures), texts)
+    return labels if more.isEmpty() else connected_components(links.unionByName(more))
+
+
+def open_pairs(buckets: DataFrame, labels: DataFrame, measures: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that share a bucket but no class, and can reach the threshold.
+
+    The rows of a large bucket are dealt to blocks, and every two blocks meet
+    on their own, so that no task gets a whole bucket.
     """
-    crowded = F.col("others") > hubs
-    first, second = F.when(crowded, F.col("alone")).otherwise(F.col("size")), F.when(~crowded, F.col("cls"))
-    order = Window.partitionBy("key").orderBy(first, second, "row")
-    chosen = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
-    chosen = stored(chosen.select("key", F.col("row").alias("hub"), F.col("n").alias("hub_n"), F.col("cls").alias("hub_cls")), "near-hubs")
-    # Both texts need enough shingles for the threshold.
-    fits = F.least("n", "hub_n") >= SIMILARITY * F.greatest("n", "hub_n")
-    pairs = left.join(chosen, "key").where("cls != hub_cls").where(fits)
-    pairs = pairs.select(F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")).distinct()
-    return _joined(pairs, labels, texts), chosen
-
-
-def _joined(pairs: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """The labels after the classes of all near duplicates among the pairs are joined; the same object if there are none."""
-    links = verified(pairs, texts)
-    if links.isEmpty():
-        return labels
-    # Earlier classes stay linked through their roots.
-    earlier = labels.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(links.unionByName(earlier))
+    rows = buckets.join(labels, buckets["row"] == labels["node"], "left").select("key", "row", F.coalesce("root", "row").alias("cls"))
+    rows = stored(rows, "near-classed")
+    several = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("cls").alias("least"), F.max("cls").alias("most"))
+    blocks = stored(several.where("least < most").select("key", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks")), "near-open")
+    rows = rows.join(blocks, "key").join(measures, "row").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    rows = stored(rows, "near-left")
+    a = rows.withColumns({"i": F.col("block"), "j": F.explode(F.sequence("block", F.col("blocks") - 1))})
+    b = rows.withColumns({"j": F.col("block"), "i": F.explode(F.sequence(F.lit(0), "block"))})
+    # Few bytes make many comparisons, so the number of tasks is set here and not by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (_named(x, side, "key", "i", "j").repartition(tasks, "key", "i", "j") for x, side in ((a, "a"), (b, "b")))
+    meet = a.join(b, ["key", "i", "j"])
+    once = (F.col("i") < F.col("j")) | (F.col("a_row") < F.col("b_row"))
+    pairs = meet.where(once & (F.col("a_cls") != F.col("b_cls")) & _can_reach())
+    return pairs.select(F.greatest("a_row", "b_row").alias("a"), F.least("a_row", "b_row").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -293,8 +260,9 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text") -> DataFrame
     # The columns of the documents stay together, so that none clashes with those added here.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "near-texts")
     texts = rows.select("row", F.col("doc")[text_col].alias("text")).where(F.col("text").isNotNull())
+    shape = ", ".join(["row long, same string, n int, keys array<long>", *(f"{m} long" for m in MARKS)])
     sketches = stored(
-        texts.withColumn("same", F.md5("text")).mapInPandas(_sketches, "row long, same string, n int, keys array<long>"), "near-sketches"
+        texts.withColumn("same", F.md5("text")).mapInPandas(_sketches, shape), "near-sketches"
     )
     # Equal texts count once; the first of them stands for all.
     firsts = stored(sketches.groupBy("same").agg(F.min("row").alias("first")), "near-copies")

@@ -12,8 +12,8 @@ from .rows import odd_documents, prose
 
 
 def plain_similarity(a, b):
-    """Longest common subsequence of the labelled shingles, by the full table."""
-    a, b = nd.shingles(a).tolist(), nd.shingles(b).tolist()
+    """Longest common subsequence of the words, by the full table."""
+    a, b = nd.words(a).tolist(), nd.words(b).tolist()
     row = [0] * (len(b) + 1)
     for x in a:
         new = [0]
@@ -42,9 +42,9 @@ def groups(pairs, nodes):
 def test_alignment_equals_the_full_table_above_the_threshold():
     rng = random.Random(1)
     for k in range(60):
-        a = prose(k, rng.randint(3, 120)) * rng.choice([1, 1, 2])
-        b = varied(a, rng, rng.randint(0, 6))
-        want, got = plain_similarity(a, b), nd.similarity(nd.shingles(a), nd.shingles(b))
+        a = prose(k, rng.randint(3, 300)) * rng.choice([1, 1, 2])
+        b = varied(a, rng, rng.randint(0, 30))
+        want, got = plain_similarity(a, b), nd.similarity(nd.words(a), nd.words(b))
         assert got == want if want >= nd.SIMILARITY else got < nd.SIMILARITY
 
 
@@ -78,45 +78,41 @@ def test_components_of_chains_and_stars(spark):
     assert got == groups(links, {n for x in links for n in x})
 
 
-def test_near_duplicates_share_one_of_their_rarest_shingles(spark):
+def test_edited_copies_are_found(spark):
+    # Made-up texts and copies with a word replaced in every eleven or so.
     rng = random.Random(3)
-    texts = [varied(f"{prose(1, 80)} {prose(2 + i % 9, 30)}", rng, rng.randint(0, 4)) for i in range(60)]
-    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
-    held = {}
-    for r in nd.rarest_shingles(rows).collect():
-        held.setdefault(r.row, set()).add(r.key)
-    alike = [(i, j) for i, j in combinations(range(60), 2) if plain_similarity(texts[i], texts[j]) >= nd.SIMILARITY]
-    assert len(alike) > 30 and all(held[i] & held[j] for i, j in alike)
-
-
-def test_a_crowded_bucket_loses_no_pair(spark):
-    # All orders of five blocks: the same shingles, but no two align. The last two are one order, each with a word of its own.
+    texts = [prose(900 + i, 220) for i in range(100)]
+    for text in texts[:100]:
+        words = text.split(" ")
+        for at in range(rng.randrange(11), len(words), 11):
+            words[at] = "zebra"
+        texts.append(" ".join(words))
+    assert all(plain_similarity(texts[i], texts[100 + i]) >= nd.SIMILARITY for i in range(100))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(rows).collect()}
+    assert sum(found[i] == found[100 + i] for i in range(100)) >= 95
+    assert len({found[i] for i in range(100)}) == 100
+
+
+def test_a_crowded_bucket_loses_no_pair(spark, monkeypatch):
+    # All orders of five blocks: the same words, but no two align. The last two are one order, each with a word of its own.
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 25)
     blocks = [prose(800 + i, 40).replace("\n", " ") for i in range(5)]
     *orders, last = ["".join(p) for p in permutations(blocks)]
     texts = [*orders, f"zebra {last}", f"{last} quite"]
+    alike = [(i, j) for i, j in combinations(range(len(texts)), 2) if nd.similarity(nd.words(texts[i]), nd.words(texts[j])) >= nd.SIMILARITY]
     rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
-    sketches = spark.createDataFrame([(i, len(nd.shingles(t)), [1]) for i, t in enumerate(texts)], "row long, n int, keys array<long>")
+    measured = [(i, len(nd.words(t)), [1], *nd.marks(nd.words(t)).tolist()) for i, t in enumerate(texts)]
+    sketches = spark.createDataFrame(measured, ", ".join(["row long, n int, keys array<long>", *(f"{m} long" for m in nd.MARKS)]))
     labels = {r.node: r.root for r in nd.classes_of(sketches, rows).collect()}
-    assert labels.get(120) == labels.get(119) == 119
-    assert all(labels.get(i, i) == i for i in range(119))
+    assert (119, 120) in alike
+    assert {i: labels.get(i, i) for i in range(len(texts))} == groups(alike, range(len(texts)))
 
 
-def test_marks_differ_in_no_more_bits_than_shingles():
+def test_marks_differ_in_no_more_bits_than_words():
     rng = random.Random(4)
     for k in range(40):
         a = prose(k, rng.randint(5, 900))
-        a, b = nd.shingles(a), nd.shingles(varied(a, rng, rng.randint(0, 30)))
+        a, b = nd.words(a), nd.words(varied(a, rng, rng.randint(0, 30)))
         differ = sum(int(x).bit_count() for x in (nd.marks(a) ^ nd.marks(b)).view("uint64"))
-        assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
-
-
-def test_classes_of_equal_size_meet_in_full(spark):
-    texts = [prose(40 + i, 60) for i in range(9)]
-    texts.append(f"{texts[8]} indeed")
-    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
-    # One bucket of two classes, whose five rows each take turns.
-    bucket = [(1, i, len(nd.shingles(t)), 0, i % 2, 5, 5) for i, t in enumerate(texts)]
-    left = spark.createDataFrame(bucket, "key long, row long, n int, alone int, cls long, size long, others long")
-    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "node long, root long")
-    joined, _ = nd._link(left, labels, rows, nd.HUBS)
-    assert {r.root for r in joined.collect()} == {0}
+        assert differ <= len(set(nd.labelled(a).tolist()) ^ set(nd.labelled(b).tolist()))
