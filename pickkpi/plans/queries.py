@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pickkpi.functions import measures as M
 from pickkpi.functions import dates as D
-from pickkpi.operators import comparison, history, kpis, orders, quality, runs, storage_planning
+from pickkpi.operators import changes, comparison, history, kpis, orders, quality, runs, storage_planning
 from pickkpi.operators.enrich import add_line_measures
 from pickkpi.operators.enrich import join_route_lookup as _join_route
 from pickkpi.operators.extract import counted_pick_lines, extract_site_lines, first_logged_lines, join_article_master as _join_master
@@ -266,6 +266,18 @@ def workload_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date =
     return storage_planning.workload_forecast(Snapshot(spark, tables_dir).lines(), first_day)
 
 
+def unusual_days(spark: SparkSession, tables_dir: str, weeks: int = 8, limit: float = 5.0) -> DataFrame:
+    """Daily KPIs far from what is usual for their weekday."""
+    return changes.unusual_days(kpi_trend_daily(spark, tables_dir), weeks, limit)
+
+
+def kpi_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zones, route categories and articles that moved a KPI from one month to the next."""
+    checkpoint_root(spark)
+    snap = Snapshot(spark, tables_dir)
+    return changes.kpi_change_causes(snap.enriched(), snap.config)
+
+
 def dispatch_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders of every day that can only leave together, because they share containers."""
     return orders.dispatch_groups(Snapshot(spark, tables_dir).lines())

@@ -393,6 +393,53 @@ SELECT article_id, line_count, total_picks, total_volume_l, main_zone, share_bef
   CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM shares JOIN main_zones USING (article_id)"""
 
+KPI_CHANGE_CAUSES_SQL = WITH_ENRICHED + """,
+by_dimension AS (
+  SELECT CAST(date_trunc('month', pick_date) AS DATE) AS month, volume_l, picks, unpacked, unnest([
+    {'name': 'storage_zone', 'member': coalesce(storage_zone, '')},
+    {'name': 'route_category', 'member': coalesce(route_category, '')},
+    {'name': 'article_id', 'member': coalesce(article_id, '')}]) AS d
+  FROM enriched WHERE pick_date IS NOT NULL
+),
+by_metric AS (
+  SELECT month, d.name AS dimension, d.member AS member, unnest([
+    {'name': 'volume_per_line', 'v': CAST(volume_l AS DOUBLE)},
+    {'name': 'picks_per_line', 'v': CAST(picks AS DOUBLE)},
+    {'name': 'unpacked_share', 'v': CASE unpacked WHEN 'ja' THEN 1.0::DOUBLE WHEN 'nein' THEN 0.0::DOUBLE END}]) AS m
+  FROM by_dimension
+),
+means AS (
+  SELECT month, m.name AS metric, dimension, member, CAST(count(*) AS DOUBLE) AS n, avg(m.v) AS mean
+  FROM by_metric WHERE m.v IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT month, metric, dimension, sum(n) AS n, sum(n * mean) / sum(n) AS mean FROM means GROUP BY ALL),
+changes AS (
+  SELECT t.month, p.month AS month_before, metric, dimension, t.n AS n1, p.n AS n0, p.mean AS a0
+  FROM totals t JOIN totals p USING (metric, dimension) WHERE p.month = t.month - INTERVAL 1 MONTH
+),
+members AS (
+  SELECT DISTINCT c.*, m.member FROM changes c JOIN means m USING (metric, dimension) WHERE m.month IN (c.month, c.month_before)
+)
+SELECT c.month, c.metric, c.dimension, c.member,
+  (coalesce(b.n, 0) / n1 - coalesce(a.n, 0) / n0) * (coalesce(a.mean, a0) - a0) AS mix_effect,
+  coalesce(b.n / n1 * (b.mean - coalesce(a.mean, a0)), 0) AS rate_effect
+FROM members c
+LEFT JOIN means a ON (a.month, a.metric, a.dimension, a.member) = (c.month_before, c.metric, c.dimension, c.member)
+LEFT JOIN means b ON (b.month, b.metric, b.dimension, b.member) = (c.month, c.metric, c.dimension, c.member)"""
+
+UNUSUAL_DAYS_SQL = "WITH trend AS (" + KPI_TREND_DAILY_SQL + """),
+long AS (
+  UNPIVOT (SELECT * EXCLUDE (area) REPLACE (CAST(line_count AS DOUBLE) AS line_count) FROM trend)
+  ON COLUMNS(* EXCLUDE (pick_date)) INTO NAME metric VALUE value
+),
+judged AS (
+  SELECT *, list(value) OVER (PARTITION BY metric, dayofweek(pick_date) ORDER BY pick_date
+    ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS earlier FROM long
+),
+medians AS (SELECT *, list_aggregate(earlier, 'median') AS usual FROM judged WHERE len(earlier) = 8),
+spreads AS (SELECT *, list_aggregate([abs(x - usual) for x in earlier], 'median') AS spread FROM medians)
+SELECT pick_date, metric, value, usual, spread FROM spreads WHERE abs(value - usual) > 5 * spread + 1e-9"""
+
 ARTICLES_ORDERED_TOGETHER_SQL = "WITH " + SCOPED + "," + _lines("scoped", "lines") + """,
 baskets AS (SELECT DISTINCT order_id, article_id FROM lines WHERE order_id <> ''),
 articles AS (SELECT article_id, count(*) AS orders FROM baskets WHERE article_id <> '' GROUP BY article_id),

@@ -42,6 +42,8 @@ CASES = {
     "route_category_shares": (q.route_category_shares, sql.ROUTE_CATEGORY_SHARES_SQL),
     "route_metres_daily": (q.route_metres_daily, sql.ROUTE_METRES_DAILY_SQL),
     "article_abc": (q.article_abc, sql.ARTICLE_ABC_SQL),
+    "unusual_days": (q.unusual_days, sql.UNUSUAL_DAYS_SQL),
+    "kpi_change_causes": (q.kpi_change_causes, sql.KPI_CHANGE_CAUSES_SQL),
     "dispatch_groups": (q.dispatch_groups, sql.DISPATCH_GROUPS_SQL),
     "articles_ordered_together": (q.articles_ordered_together, sql.ARTICLES_ORDERED_TOGETHER_SQL),
     "pick_log_quarantine": (daily_run.pick_log_quarantine, sql.PICK_LOG_QUARANTINE_SQL),
@@ -85,7 +87,7 @@ def test_approximate_counts_within_three_percent(spark, small_dir, name):
     check(spark, small_dir, job, statement, loose)
 
 
-ODD = ("article_abc", "dispatch_groups", "articles_ordered_together", "pick_log_quarantine", "pick_lines_extract", "distinct_pick_lines", "pick_lines_enrich", "daily_summary", "hourly_matrix",
+ODD = ("article_abc", "unusual_days", "kpi_change_causes", "dispatch_groups", "articles_ordered_together", "pick_log_quarantine", "pick_lines_extract", "distinct_pick_lines", "pick_lines_enrich", "daily_summary", "hourly_matrix",
        "history_dedup", "period_comparison", "stale_report_days", "unmatched_routes", "decode_pick_time",
        "route_metres_daily")
 
