@@ -28,7 +28,7 @@ from pickkpi.functions.dates import decode_pick_date
 from pickkpi.operators import kpis
 from pickkpi.operators.enrich import enrich_pick_lines
 from pickkpi.operators.extract import extract_pick_lines
-from pickkpi.streaming.ingest import pick_log_stream
+from pickkpi.streaming.ingest import BATCH_BYTES, pick_log_stream
 
 BATCH_COLUMN = "batch"
 
@@ -88,10 +88,10 @@ class LiveTable:
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pick_date").parquet(self.table_dir))
 
-    def run_available(self, source_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    def run_available(self, source_dir: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Process everything that has arrived, then stop; a restart resumes."""
         query = (
-            pick_log_stream(self.spark, source_dir, files_per_batch)
+            pick_log_stream(self.spark, source_dir, batch_bytes)
             .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True)
