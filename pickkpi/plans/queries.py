@@ -61,7 +61,7 @@ def decode_pick_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def source_pick_log_partitioned(spark: SparkSession, tables_dir: str, num_partitions: int = 8) -> DataFrame:
+def source_pick_log_partitioned(spark: SparkSession, tables_dir: str, num_partitions: int | None = None) -> DataFrame:
     """The whole raw log read in ``pick_id`` range pieces."""
     return pick_log_source.read_parquet_ranges(spark, tables.table_path(tables_dir, "pick_log"), num_partitions)
 

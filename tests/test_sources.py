@@ -127,6 +127,17 @@ def test_range_read_returns_every_stored_row(spark, small_dir):
     assert len(pick_log_source.range_predicates([10, 20])) == 3
 
 
+def test_ranges_multiply_with_the_stored_log(spark, small_dir):
+    path = os.path.join(small_dir, "pick_log.parquet")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = pick_log_source.read_parquet_ranges(spark, path).rdd.getNumPartitions()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(os.path.getsize(path) // 8))
+        assert pick_log_source.read_parquet_ranges(spark, path).rdd.getNumPartitions() >= 8 * whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_lookup_single_null_key_passes_and_two_fail(spark):
     one = spark.createDataFrame([(None, 1.0), ("01", 2.0)], "route_key string, shelf_metres double")
     assert validate_route_lookup(one).count() == 2
