@@ -32,6 +32,7 @@ from pickkpi.plans.snapshot import Snapshot
 from pickkpi.session import checkpoint_root, new_work_dir
 from pickkpi.sources import bundle, german_csv
 from pickkpi.sources.history import YEAR_COLUMN, HistoryStore
+from pickkpi.sources.pick_log import piece_count
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("report_date", T.DateType()),
@@ -228,7 +229,9 @@ def pick_log_quarantine(spark: SparkSession, tables_dir: str, root: str | None =
     path = f"{_folders(spark, 'quarantine', root).staging}/checked"
     checked = quality.row_faults(filter_scope(snap.pick_log, snap.config.scope), snap.article_master, snap.route_lookup)
     state = F.when(F.col("faults") == "", "clean").otherwise("quarantined")
-    written = checked.withColumn("state", state).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    # The writer sorts each task's rows by state, so a task gets a small piece of the log.
+    dealt = checked.withColumn("state", state).repartition(piece_count(snap.pick_log), "pick_id")
+    written = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
     written.partitionBy("state").parquet(path)
     stored = spark.read.schema(T.StructType([*checked.schema.fields, T.StructField("state", T.StringType())])).parquet(path)
     return stored.where(F.col("state") == "quarantined").select("pick_id", "date_key", "faults")

@@ -127,15 +127,18 @@ def test_range_read_returns_every_stored_row(spark, small_dir):
     assert len(pick_log_source.range_predicates([10, 20])) == 3
 
 
-def test_ranges_multiply_with_the_stored_log(spark, small_dir):
+def test_ranges_multiply_with_the_stored_log(spark, small_dir, tmp_path):
+    from pickkpi.plans import daily_run
     path = os.path.join(small_dir, "pick_log.parquet")
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     whole = pick_log_source.read_parquet_ranges(spark, path).rdd.getNumPartitions()
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(os.path.getsize(path) // 8))
         assert pick_log_source.read_parquet_ranges(spark, path).rdd.getNumPartitions() >= 8 * whole
+        daily_run.pick_log_quarantine(spark, small_dir, str(tmp_path))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(list(tmp_path.glob("staging/checked/state=clean/*.parquet"))) > 8
 
 
 def test_lookup_single_null_key_passes_and_two_fail(spark):
