@@ -28,7 +28,7 @@ from pickkpi.functions.dates import decode_pick_date
 from pickkpi.operators import kpis
 from pickkpi.operators.enrich import enrich_pick_lines
 from pickkpi.operators.extract import extract_pick_lines
-from pickkpi.streaming.ingest import BATCH_BYTES, pick_log_stream
+from pickkpi.streaming.ingest import BATCH_BYTES, cluster_by_day, pick_log_stream
 
 BATCH_COLUMN = "batch"
 
@@ -74,7 +74,7 @@ class LiveTable:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.PICK_LOG.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (cluster_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_key", BATCH_COLUMN).parquet(self.rows_dir))
         # The touched keys are at most one per calendar day; as an IN list on
         # the partition column they prune the landed rows to those days.

@@ -1,10 +1,10 @@
-"""Streams over many small files: few micro-batches."""
+"""Streams over many small files: few micro-batches, whole days, few files a day."""
 
 import datetime as dt
 import glob
 
 from pickkpi import schemas
-from pickkpi.streaming import ingest
+from pickkpi.streaming import ingest, live_kpis
 
 DAYS = ("20250303", "20250304", "20250305")
 
@@ -23,3 +23,19 @@ def test_small_files_are_landed_together(spark, tmp_path):
         ingest.land_pick_log(spark, source, table, checkpoint)
         assert len(glob.glob(f"{checkpoint}/commits/[0-9]*")) == step
     assert sorted(r.pick_id for r in ingest.read_landed(spark, table).select("pick_id").collect()) == list(range(900))
+
+
+def live_totals(spark, tmp_path):
+    master = spark.createDataFrame([], schemas.ARTICLE_MASTER)
+    lookup = spark.createDataFrame([], "route_key string, shelf_metres double, route_category string")
+    live = live_kpis.LiveTable(spark, str(tmp_path / "state"), master, lookup, live_kpis.totals_by_hour_of())
+    for ids in (range(600), range(600, 900)):
+        arrive(spark, str(tmp_path / "source"), ids, files=6)
+        live.run_available(str(tmp_path / "source"), str(tmp_path / "checkpoint"))
+    return live
+
+
+def test_a_live_day_is_kept_in_few_files(spark, tmp_path):
+    live = live_totals(spark, tmp_path)
+    for day in DAYS:
+        assert len(glob.glob(f"{live.rows_dir}/date_key={day}/batch=0/*.parquet")) <= ingest.TASKS_PER_DAY
