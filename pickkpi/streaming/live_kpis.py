@@ -85,7 +85,8 @@ class LiveTable:
         day_rows = self._landed().where(F.col("date_key").isin(touched))
         lines = extract_pick_lines(day_rows, self.article_master, self.config.scope)
         table = self.kpi_of(enrich_pick_lines(lines, self.route_lookup, self.config))
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A day has a few rows; together they make one file.
+        (table.repartition("pick_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pick_date").parquet(self.table_dir))
 
     def run_available(self, source_dir: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> None:

@@ -39,3 +39,4 @@ def test_a_live_day_is_kept_in_few_files(spark, tmp_path):
     live = live_totals(spark, tmp_path)
     for day in DAYS:
         assert len(glob.glob(f"{live.rows_dir}/date_key={day}/batch=0/*.parquet")) <= ingest.TASKS_PER_DAY
+    assert len(glob.glob(f"{live.table_dir}/pick_date=*/*.parquet")) == len(DAYS)
