@@ -35,6 +35,13 @@ def live_totals(spark, tmp_path):
     return live
 
 
+def test_live_days_take_small_files_together_and_count_late_rows(spark, tmp_path):
+    live = live_totals(spark, tmp_path)
+    assert [r.line_count for r in live.read(schemas.TOTALS_BY_HOUR).collect()] == [300, 300, 300]
+    for day in DAYS:
+        assert len(glob.glob(f"{live.rows_dir}/date_key={day}/batch=*")) == 2
+
+
 def test_a_live_day_is_kept_in_few_files(spark, tmp_path):
     live = live_totals(spark, tmp_path)
     for day in DAYS:
