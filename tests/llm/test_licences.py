@@ -44,3 +44,15 @@ def test_notices_with_other_text_on_their_line(spark):
     for r in licences.licence_notices(spark.createDataFrame(rows, SCHEMA)).collect():
         got.setdefault(r.doc_id, set()).add(r.licence)
     assert got == {i: families for i, (_, families) in notices.items() if families}
+
+
+def test_every_ordinary_line_is_learnt_from(spark, monkeypatch):
+    # Made-up lines; more of them than any fixed number of examples would take.
+    lines = spark.range(12000).selectExpr("concat('Plain words of line ', id) AS line")
+    rows = []
+    fit = licences.Pipeline.fit
+    monkeypatch.setattr(licences.Pipeline, "fit", lambda self, data: rows.append(data.count()) or fit(self, data))
+    licences.train(lines)
+    even = lines.where("xxhash64(line) % 2 = 0").count()
+    known = sum(len(texts) for texts in licences.TEMPLATES.values()) + len(licences.NO_LICENCE)
+    assert rows == [even + known] and even > 5000
