@@ -28,6 +28,7 @@ from pickkpi.functions.dates import decode_pick_date
 from pickkpi.operators import kpis
 from pickkpi.operators.enrich import enrich_pick_lines
 from pickkpi.operators.extract import extract_pick_lines
+from pickkpi.sources.pick_log import small_tasks
 from pickkpi.streaming.ingest import BATCH_BYTES, cluster_by_day, pick_log_stream
 
 BATCH_COLUMN = "batch"
@@ -70,24 +71,29 @@ class LiveTable:
 
     def _landed(self) -> DataFrame:
         landed = T.StructType(schemas.PICK_LOG.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return self.spark.read.schema(landed).parquet(self.rows_dir).select(*schemas.PICK_LOG.fieldNames())
+        return self.spark.read.schema(landed).parquet(self.rows_dir)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.PICK_LOG.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         (cluster_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_key", BATCH_COLUMN).parquet(self.rows_dir))
         # The touched keys are at most one per calendar day; as an IN list on
-        # the partition column they prune the landed rows to those days.
-        touched = [r[0] for r in batch.select("date_key").where(decode_pick_date("date_key").isNotNull())
-                   .distinct().collect()]
+        # the partition column they prune the landed rows to those days. They
+        # are read off the batch's folders, as reading the batch itself again
+        # would take all its columns.
+        landed = self._landed()
+        arrived = landed.where((F.col(BATCH_COLUMN) == batch_id) & decode_pick_date("date_key").isNotNull())
+        touched = [r[0] for r in arrived.select("date_key").distinct().collect()]
         if not touched:
             return
-        day_rows = self._landed().where(F.col("date_key").isin(touched))
-        lines = extract_pick_lines(day_rows, self.article_master, self.config.scope)
-        table = self.kpi_of(enrich_pick_lines(lines, self.route_lookup, self.config))
-        # A day has a few rows; together they make one file.
-        (table.repartition("pick_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pick_date").parquet(self.table_dir))
+        day_rows = landed.where(F.col("date_key").isin(touched)).select(*schemas.PICK_LOG.fieldNames())
+        with small_tasks(day_rows):
+            lines = extract_pick_lines(day_rows, self.article_master, self.config.scope)
+            table = self.kpi_of(enrich_pick_lines(lines, self.route_lookup, self.config))
+            # A day has a few rows; together they make one file.
+            (table.repartition(self.spark.sparkContext.defaultParallelism, "pick_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("pick_date").parquet(self.table_dir))
 
     def run_available(self, source_dir: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Process everything that has arrived, then stop; a restart resumes."""

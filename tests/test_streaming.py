@@ -3,6 +3,8 @@
 import datetime as dt
 import glob
 
+from pyspark.sql import functions as F
+
 from pickkpi import schemas
 from pickkpi.streaming import ingest, live_kpis
 
@@ -47,3 +49,20 @@ def test_a_live_day_is_kept_in_few_files(spark, tmp_path):
     for day in DAYS:
         assert len(glob.glob(f"{live.rows_dir}/date_key={day}/batch=0/*.parquet")) <= ingest.TASKS_PER_DAY
     assert len(glob.glob(f"{live.table_dir}/pick_date=*/*.parquet")) == len(DAYS)
+
+
+def test_a_live_batch_is_read_once(spark, tmp_path):
+    arrive(spark, str(tmp_path / "source"), range(60), files=1)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(key):
+        read.add(1)
+        return key
+
+    batch = spark.read.schema(schemas.PICK_LOG).parquet(str(tmp_path / "source"))
+    master = spark.createDataFrame([], schemas.ARTICLE_MASTER)
+    lookup = spark.createDataFrame([], "route_key string, shelf_metres double, route_category string")
+    live = live_kpis.LiveTable(spark, str(tmp_path / "state"), master, lookup, live_kpis.totals_by_hour_of())
+    live.process_batch(batch.withColumn("date_key", F.udf(count)("date_key")), 0)
+    assert [r.line_count for r in live.read(schemas.TOTALS_BY_HOUR).collect()] == [20, 20, 20]
+    assert read.value == 60
