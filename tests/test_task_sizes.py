@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickkpi.plans import daily_run
-from pickkpi.sources import pick_log
+from pickkpi.sources import bundle, pick_log
 
 DAYS = [dt.date(2025, 3, 3), dt.date(2025, 3, 4)]
 
@@ -32,6 +32,17 @@ def test_staged_lines_are_computed_once(spark, lines, tmp_path):
     assert computed.value == 400
 
 
+def test_staged_lines_become_the_delivered_detail(spark, lines, tmp_path):
+    folders = daily_run.RunFolders.under(str(tmp_path))
+    staged = daily_run.stage_day_folders(lines, f"{folders.staging}/detail")
+    files = {f.rsplit("/", 1)[1] for f in glob.glob(f"{folders.staging}/detail/*/*.parquet")}
+    daily_run.deliver({"detail": staged}, folders, DAYS, "parquet")
+    assert {f.rsplit("/", 1)[1] for f in glob.glob(f"{folders.reports}/positions_report_*/detail/*.parquet")} == files
+    delivered = bundle.read_dataset(spark, folders.reports, "detail")
+    assert delivered.where("report_date <> pick_date").isEmpty()
+    assert sorted(delivered.select(*lines.columns).collect()) == sorted(lines.collect())
+
+
 def test_shuffle_partitions_follow_the_log(spark, lines, tmp_path, monkeypatch):
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     for part in range(20):
