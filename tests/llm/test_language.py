@@ -1,6 +1,7 @@
 """Language identification on made-up languages of different letters."""
 
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -42,3 +43,16 @@ def test_chunks_and_batches_do_not_change_a_prediction(spark, monkeypatch):
 def test_no_labels_leave_every_text_unknown(spark):
     model = language.train(spark.createDataFrame([], "text string, lang string"))
     assert odd_documents(spark).where(language.language_of(F.col("text"), spark, model)["lang_pred"] != "und").count() == 0
+
+
+def test_many_texts_take_little_more_memory_than_few(spark):
+    model = language.train(spark.createDataFrame([(made_up(x, 1), x) for x in SYLLABLES], "text string, lang string"))
+    peaks = []
+    for n in (400, 8000):
+        texts = [made_up("aa", i) for i in range(n)]
+        language.letters()
+        tracemalloc.start()
+        model.predict(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 3 * peaks[0]
