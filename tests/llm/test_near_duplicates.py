@@ -5,7 +5,7 @@ from itertools import combinations, permutations
 
 from pyspark.sql import functions as F
 
-from pickkpi.llm import near_duplicates as nd
+from pickkpi.llm import components, near_duplicates as nd
 from pickkpi.llm.components import connected_components
 
 from .rows import odd_documents, prose
@@ -78,6 +78,17 @@ def test_components_of_chains_and_stars(spark):
     assert got == groups(links, {n for x in links for n in x})
 
 
+def test_a_large_component_is_joined_by_few_links(spark, monkeypatch):
+    # Every pair of a group of 60 is linked; others are linked in a row, and one only with itself.
+    monkeypatch.setattr(components, "TASK_LINKS", 200)
+    links = [*combinations(range(60), 2), *((i, i + 1) for i in range(100, 110)), (7000, 7000)]
+    frame = spark.createDataFrame(links, "a long, b long").repartition(16)
+    kept = [tuple(r) for r in components.thinned(frame).collect()]
+    nodes = {n for x in links for n in x}
+    assert len(kept) <= 200 < len(links) and set(kept) <= set(links)
+    assert groups(kept, nodes) == groups(links, nodes) == dict(map(tuple, connected_components(frame).collect()))
+
+
 def test_edited_copies_are_found(spark):
     # Made-up texts and copies with a word replaced in every eleven or so.
     rng = random.Random(3)
@@ -109,6 +120,16 @@ def test_a_crowded_bucket_loses_no_pair(spark, monkeypatch):
     assert {i: labels.get(i, i) for i in range(len(texts))} == groups(alike, range(len(texts)))
 
 
+def test_a_pair_of_several_buckets_is_compared_once(spark):
+    # Rows of one length and no marks, which all share three keys; two of them are of one class.
+    marks = [f"0L AS {m}" for m in nd.MARKS]
+    measures = spark.range(30).selectExpr("id AS row", "9 AS n", "array(5L, 7L, 3L, 100 + id) AS keys", *marks)
+    buckets = measures.selectExpr("explode(slice(keys, 1, 3)) AS key", "row")
+    labels = spark.createDataFrame([(3, 3), (4, 3)], "node long, root long")
+    pairs = [tuple(r) for r in nd.open_pairs(buckets, labels, measures).collect()]
+    assert sorted(pairs) == sorted((b, a) for a, b in combinations(range(30), 2) if (a, b) != (3, 4))
+
+
 def test_marks_differ_in_no_more_bits_than_words():
     rng = random.Random(4)
     for k in range(40):
